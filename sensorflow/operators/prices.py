@@ -54,3 +54,48 @@ def change_log(updates: DataFrame, seq_per_bucket: int = 10**12) -> DataFrame:
     return with_prev.select(
         "id", "seq", "num", "price", "prev_price", (first | ~same).alias("changed")
     )
+
+
+def apply_deliveries(deliveries: DataFrame, delivery_col: str = "delivery") -> DataFrame:
+    """The keyed table after applying delivered batches in ``delivery_col`` order.
+
+    Because the latest-change merge is order-free and idempotent, applying the
+    batches one after another equals one merge of all delivered rows, which
+    runs as a single aggregation however many deliveries there are.
+    """
+    return latest_per_id(deliveries.drop(delivery_col))
+
+
+def upsert_batches(table_path: str, quarantine_path: str | None = None):
+    """A ``foreachBatch`` function merging each delivered batch into a keyed Parquet table.
+
+    The table is kept as numbered snapshots ``<table_path>/v=<batch id>``;
+    each batch reads the newest snapshot, merges, and writes the next one, so
+    a retried batch rewrites the same snapshot and changes nothing.  Rows with
+    a null id go to ``quarantine_path``.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        current = _latest_snapshot(spark, table_path, before=epoch_id)
+        merged = apply_batch(current, batch)
+        merged.write.mode("overwrite").parquet(f"{table_path}/v={epoch_id}")
+        if quarantine_path:
+            rejected_updates(batch).write.mode("overwrite").parquet(f"{quarantine_path}/v={epoch_id}")
+
+    return write
+
+
+def _latest_snapshot(spark, table_path: str, before: int) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [
+        int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("v=") and int(st.getPath().getName()[2:]) < before
+    ]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_path}/v={max(versions)}")
