@@ -58,22 +58,41 @@ def pending(outbox: DataFrame, delivered: DataFrame | None) -> DataFrame:
     return once.join(delivered.select("alert_key"), "alert_key", "left_anti")
 
 
+def secret_from_env(name: str) -> Callable[[], str]:
+    """Read the secret from an environment variable of the executor (e.g. set with ``spark.executorEnv``)."""
+
+    def read() -> str:
+        return os.environ[name]
+
+    return read
+
+
+def secret_from_file(path: str) -> Callable[[], str]:
+    """Read the secret from a file every executor can open."""
+
+    def read() -> str:
+        with open(path, encoding="utf-8") as f:
+            return f.read().strip()
+
+    return read
+
+
 def deliver(
     outbox: DataFrame,
     base_url: str,
-    secret_env: str,
+    read_secret: Callable[[], str],
     send: Callable[[str, dict], None] = post_json,
     retries: int = 3,
 ) -> None:
     """Send every outbox row from the executors.
 
-    ``secret_env`` names an environment variable holding the secret on each
-    executor; the secret never appears in a query plan.  Each request is
-    signed when it is sent and retried up to ``retries`` times.
+    ``read_secret`` runs on each executor (see ``secret_from_env`` and
+    ``secret_from_file``); the secret never appears in a query plan.  Each
+    request is signed when it is sent and retried up to ``retries`` times.
     """
 
     def send_partition(rows) -> None:
-        secret = os.environ[secret_env]
+        secret = read_secret()
         for row in rows:
             payload = text_message(row["body"], row["at_all"], row["at_users"])
             for attempt in range(retries + 1):
@@ -88,7 +107,7 @@ def deliver(
     outbox.select("alert_key", "body", "at_all", "at_users").foreachPartition(send_partition)
 
 
-def deliver_once(outbox: DataFrame, delivered_path: str | None, base_url: str, secret_env: str,
+def deliver_once(outbox: DataFrame, delivered_path: str | None, base_url: str, read_secret: Callable[[], str],
                  send: Callable[[str, dict], None] = post_json) -> DataFrame:
     """Deliver the outbox rows not yet recorded in ``delivered_path`` and record their keys there."""
     spark = outbox.sparkSession
@@ -100,7 +119,7 @@ def deliver_once(outbox: DataFrame, delivered_path: str | None, base_url: str, s
             delivered = None
     # Fixed once, in the shared checkpoint folder, so sending and recording see the same rows.
     todo = pending(outbox, delivered).checkpoint(eager=True)
-    deliver(todo, base_url, secret_env, send)
+    deliver(todo, base_url, read_secret, send)
     keys = todo.select("alert_key", F.current_timestamp().alias("delivered_at"))
     if delivered_path:
         keys.write.mode("append").parquet(delivered_path)
