@@ -39,18 +39,23 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_object(value: Column, names: list[str]) -> tuple[Column, Column]:
-    """Parse a binary JSON value.  Returns ``(parsed struct, is_object flag)``.
+def with_parsed(records: DataFrame, source: Column, names: list[str], alias: str) -> DataFrame:
+    """Add ``alias``: the JSON object in ``source`` parsed once, with its fields as text.
 
-    ``is_object`` is true when the bytes are valid UTF-8 and parse as one JSON
-    object; it is null for a tombstone.
+    The parse is placed in a one-element ``explode`` so that Catalyst cannot
+    copy the ``from_json`` call into every filter or projection that uses its
+    fields: predicates on generated columns are not pushed below the
+    generator, so each message is parsed exactly once.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _text_schema(names), JSON_OPTIONS)
-    is_object = F.when(value.isNotNull(), F.coalesce(
-        F.is_valid_utf8(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False)
+    parsed = F.from_json(source, _text_schema(names), JSON_OPTIONS)
+    return records.select("*", F.explode(F.array(parsed)).alias(alias))
+
+
+def is_object_flag(value: Column, parsed: Column) -> Column:
+    """True when bytes are valid UTF-8 and parse as one JSON object; null for a tombstone."""
+    return F.when(value.isNotNull(), F.coalesce(
+        F.is_valid_utf8(value.cast("string")) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False)
     ))
-    return parsed, is_object
 
 
 def integer_field(text: Column) -> Column:
@@ -71,10 +76,9 @@ def decode_flat_readings(records: DataFrame) -> DataFrame:
     ``tmp_numeric`` (tmp parses as a number), ``tmp`` (DECIMAL(5,2) rounded
     half-up, null beyond 999.99), ``ts`` (BIGINT ms).  Field names are case-sensitive.
     """
-    parsed, is_object = parse_object(F.col("value"), READING_FIELDS)
     return (
-        records.withColumn("_j", parsed)
-        .withColumn("is_object", is_object)
+        with_parsed(records, F.col("value").cast("string"), READING_FIELDS, "_j")
+        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
         .withColumn("has_msg", F.col("is_object") & is_json_object_text(F.col("_j.msg")))
         .withColumn("device_text", F.when(F.col("is_object"), F.col("_j.deviceId")))
         .withColumn("deviceId", integer_field(F.col("device_text")))
@@ -92,20 +96,19 @@ def decode_envelope_readings(records: DataFrame) -> DataFrame:
     Adds: ``is_object``, ``has_msg`` (``msg`` is an object), ``deviceId``
     (BIGINT), ``tmp`` (DECIMAL(18,6), exact, no range limit), ``ts`` (BIGINT ms).
     """
-    parsed, is_object = parse_object(F.col("value"), ["msg"])
-    inner = F.from_json(F.col("_msg"), _text_schema(INNER_FIELDS), JSON_OPTIONS)
-    return (
-        records.withColumn("_j", parsed)
-        .withColumn("is_object", is_object)
+    outer = (
+        with_parsed(records, F.col("value").cast("string"), ["msg"], "_j")
+        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
         .withColumn("has_msg", F.col("is_object") & is_json_object_text(F.col("_j.msg")))
-        .withColumn("_msg", F.when(F.col("has_msg"), F.col("_j.msg")))
-        .withColumn("_m", inner)
+    )
+    return (
+        with_parsed(outer, F.when(F.col("has_msg"), F.col("_j.msg")), INNER_FIELDS, "_m")
         .withColumn("device_text", F.col("_m.deviceId"))
         .withColumn("deviceId", integer_field(F.col("device_text")))
         .withColumn("tmp_text", F.col("_m.tmp"))
         .withColumn("tmp", F.col("tmp_text").try_cast(EXACT_TMP))
         .withColumn("ts", integer_field(F.col("_m.ts")))
-        .drop("_j", "_msg", "_m")
+        .drop("_j", "_m")
     )
 
 
@@ -115,29 +118,27 @@ def decode_any_reading(records: DataFrame) -> DataFrame:
     Adds ``deviceId`` (BIGINT), ``tmp`` (DECIMAL(5,2) rounded half-up, null
     beyond 999.99) and ``ts`` (BIGINT ms).
     """
-    parsed, is_object = parse_object(F.col("value"), READING_FIELDS)
-    inner = F.from_json(F.col("_j.msg"), _text_schema(INNER_FIELDS), JSON_OPTIONS)
     wrapped = is_json_object_text(F.col("_j.msg"))
 
     def pick(field: str) -> Column:
-        return F.when(F.col("is_object"), F.when(wrapped, inner[field]).otherwise(F.col("_j")[field]))
+        return F.when(F.col("is_object"), F.when(wrapped, F.col("_m")[field]).otherwise(F.col("_j")[field]))
 
+    outer = with_parsed(records, F.col("value").cast("string"), READING_FIELDS, "_j").withColumn(
+        "is_object", is_object_flag(F.col("value"), F.col("_j")))
     return (
-        records.withColumn("_j", parsed)
-        .withColumn("is_object", is_object)
+        with_parsed(outer, F.when(wrapped, F.col("_j.msg")), INNER_FIELDS, "_m")
         .withColumn("deviceId", integer_field(pick("deviceId")))
         .withColumn("tmp", pick("tmp").try_cast(FLAT_READING_TMP))
         .withColumn("ts", integer_field(pick("ts")))
-        .drop("_j")
+        .drop("_j", "_m")
     )
 
 
 def decode_node_events(records: DataFrame) -> DataFrame:
     """Decode node events ``{"ts":..,"node":..}``: adds ``is_object``, ``ts`` (BIGINT) and ``node`` (text as sent)."""
-    parsed, is_object = parse_object(F.col("value"), NODE_FIELDS)
     return (
-        records.withColumn("_j", parsed)
-        .withColumn("is_object", is_object)
+        with_parsed(records, F.col("value").cast("string"), NODE_FIELDS, "_j")
+        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
         .withColumn("ts", integer_field(F.when(F.col("is_object"), F.col("_j.ts"))))
         .withColumn("node", F.when(F.col("is_object"), F.col("_j.node")))
         .drop("_j")
