@@ -56,3 +56,28 @@ def test_insert_by_position_casts(spark):
 def test_labelled_rows(spark):
     df = labelled(spark.createDataFrame([(1,)], "x int"), "origin")
     assert df.columns == ["label", "x"] and df.first().label == "origin"
+
+
+def test_landing_rerun_replaces_dates(spark, sf001, scratch):
+    from sensorflow.operators.landing import classify_flat
+    from sensorflow.sinks.files import write_landing
+    from sensorflow.sources.tables import read_table
+
+    classified = classify_flat(read_table(spark, sf001, "reading_records"))
+    write_landing(classified, f"{scratch}/valid", f"{scratch}/quarantine")
+    write_landing(classified, f"{scratch}/valid", f"{scratch}/quarantine")
+    valid = spark.read.parquet(f"{scratch}/valid")
+    assert valid.count() == classified.where("reason is null").count()
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == classified.where("reason is not null").count()
+
+
+def test_text_files_read_as_numbered_lines(spark, scratch):
+    from sensorflow.operators.text import word_count
+    from sensorflow.sources.text import read_lines, read_numbered_lines
+
+    with open(f"{scratch}/a.txt", "w") as f:
+        f.write("hello word\nhello fink\nhello java\n")
+    numbered = sorted((r.line_no, r.value) for r in read_numbered_lines(spark, f"{scratch}/a.txt").collect())
+    assert numbered == [(1, "hello word"), (2, "hello fink"), (3, "hello java")]
+    counts = {r.word: r.cnt for r in word_count(read_lines(spark, f"{scratch}/a.txt")).collect()}
+    assert counts == {"hello": 3, "word": 1, "fink": 1, "java": 1}
