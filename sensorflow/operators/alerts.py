@@ -192,7 +192,7 @@ def alert_episodes(windows: DataFrame, window_seconds: int, windows_per_bucket:
         Window.unboundedPreceding, 0
     )
     local = marked.withColumn("_local_first", F.max("_first").over(upto_here))
-    bucket_max = marked.groupBy("deviceId", "_bucket").agg(F.max("_first").alias("_bmax"))
+    bucket_max = local.groupBy("deviceId", "_bucket").agg(F.max("_first").alias("_bmax"))
     before = Window.partitionBy("deviceId").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select(
         F.col("deviceId").alias("_d"), F.col("_bucket").alias("_b"), F.max("_bmax").over(before).alias("_before")

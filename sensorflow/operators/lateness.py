@@ -22,7 +22,8 @@ def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str =
     framed = readings.withColumn("_bucket", F.window("timestamp", bucket).start)
     earlier = Window.partitionBy("_bucket").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
     local = framed.withColumn("_local_max", F.max("ts").over(earlier))
-    bucket_max = framed.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
+    # From the windowed rows (already partitioned by bucket), so the input is decoded once.
+    bucket_max = local.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_max.select("_bucket", F.max("_bmax").over(before).alias("_before"))
     return (

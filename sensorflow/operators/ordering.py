@@ -39,7 +39,9 @@ def previous_row(
     local = framed.withColumn(
         "_prev", F.lag(row).over(Window.partitionBy(*keys, "_bucket").orderBy(order_col))
     )
-    tails = framed.groupBy(*keys, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_tail"))
+    # Summarised from the windowed rows, which are already partitioned by (keys, bucket):
+    # the input is read and shuffled once and the shuffle is reused by the join below.
+    tails = local.groupBy(*keys, "_bucket").agg(F.max_by(row, F.col(order_col)).alias("_tail"))
     carried = tails.withColumn(
         "_bprev", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket"))
     ).drop("_tail")
@@ -63,7 +65,7 @@ def global_index(df: DataFrame, order_cols: list[str], bucket: Column) -> DataFr
     local = framed.withColumn(
         "_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)) - 1
     )
-    sizes = framed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     bases = sizes.withColumn(
         "_base",
         F.coalesce(
@@ -93,7 +95,7 @@ def running_count(
     local = df.withColumn(
         "_n", F.row_number().over(Window.partitionBy(key, *chunk_cols).orderBy(*order_cols))
     )
-    sizes = df.groupBy(key, *chunk_cols).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = local.groupBy(key, *chunk_cols).agg(F.count(F.lit(1)).alias("_size"))
     bases = sizes.withColumn(
         "_base",
         F.coalesce(

@@ -106,7 +106,9 @@ def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00
     """
     capacity = int(1 / error)
     summaries = tokens(lines).mapInPandas(_misra_gries(capacity), "word string, cnt long")
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    # At most 1/error rows per task: kept in the shared checkpoint folder so the
+    # text is read once, and the total below is taken from this small table.
+    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).select(F.sum("cnt")).scalar()
     return merged.where(
         F.col("word").isNotNull() & (F.col("cnt") >= total * F.lit(support - error))
