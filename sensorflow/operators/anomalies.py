@@ -31,7 +31,7 @@ def flag_anomalies(readings: DataFrame, profiles: DataFrame, threshold: float =
                    min_history: int = 30, floor: float = 0.5) -> DataFrame:
     """Readings whose robust z-score ``|tmp - median| / (1.4826 * MAD)`` exceeds ``threshold``.
 
-    Devices with fewer than ``min_history`` readings are not judged.  ``floor``
+    Devices with fewer than ``min_history`` readings are not scored.  ``floor``
     bounds the spread from below so a device with constant readings does not
     flag every small change.  Returns the reading columns plus
     ``median_tmp, mad_tmp, score``.
