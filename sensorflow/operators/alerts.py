@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from decimal import Decimal
@@ -127,12 +128,12 @@ def threshold_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds:
     )
 
 
-def _rule_literals(rules: list[AlertRule]) -> Column:
+def _rule_literals(rules: list[AlertRule], thresholds: list[Decimal]) -> Column:
     return F.array(
         *[
             F.struct(
                 F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                F.lit(r.tem).cast("decimal(10,3)").alias("tem"),
+                F.lit(thresholds.index(r.tem)).cast("int").alias("thr"),
                 F.lit(r.min_count).cast("bigint").alias("min_cnt"),
                 F.lit(r.window_seconds * 1000).cast("bigint").alias("size_ms"),
                 F.lit(r.t_range).alias("t_range"),
@@ -145,25 +146,37 @@ def _rule_literals(rules: list[AlertRule]) -> Column:
 def threshold_alerts_for_rules(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
     """``rule_id, deviceId, cnt, ts, t_range`` for every rule, in one scan of the readings.
 
-    Each reading is paired with every rule by ``explode`` over the rule
-    literals and counted per rule, device and window in one aggregation, which
-    combines map-side before the shuffle.
+    Readings are first counted per device and slot of the greatest common
+    divisor of the rules' window sizes, one hot count per distinct threshold,
+    in a single aggregation that combines map-side.  Each slot row is then
+    paired with every rule by ``explode`` and summed into the rule's window,
+    so the pairing multiplies slot rows, not readings.
     """
     if not rules:
         return readings.sparkSession.createDataFrame(
             [], "rule_id bigint, deviceId string, cnt bigint, ts timestamp_ntz, t_range string"
         )
-    paired = readings.select("deviceId", "tmp", "ts", F.explode(_rule_literals(rules)).alias("r"))
+    slot_ms = 0
+    for r in rules:
+        slot_ms = math.gcd(slot_ms, r.window_seconds * 1000)
+    thresholds = sorted({r.tem for r in rules})
+    slots = readings.groupBy("deviceId", floor_to(F.col("ts"), slot_ms).alias("_slot")).agg(
+        *[F.count_if(F.col("tmp") >= F.lit(t)).alias(f"_hot{i}") for i, t in enumerate(thresholds)]
+    )
+    paired = slots.select(
+        "deviceId", "_slot", F.array(*[F.col(f"_hot{i}") for i in range(len(thresholds))]).alias("_hot"),
+        F.explode(_rule_literals(rules, thresholds)).alias("r"),
+    )
     return (
         paired.groupBy(
             F.col("r.rule_id").alias("rule_id"), "deviceId",
-            floor_to(F.col("ts"), F.col("r.size_ms")).alias("_start"),
+            floor_to(F.col("_slot"), F.col("r.size_ms")).alias("_start"),
             F.col("r.size_ms").alias("_size"), F.col("r.min_cnt").alias("_min"),
             F.col("r.t_range").alias("t_range"),
         )
-        .agg(F.count_if(F.col("tmp") >= F.col("r.tem")).alias("cnt"))
+        .agg(F.sum(F.element_at("_hot", F.col("r.thr") + 1)).alias("cnt"))
         .where(F.col("cnt") >= F.col("_min"))
-        .select("rule_id", "deviceId", "cnt",
+        .select("rule_id", "deviceId", F.col("cnt").cast("long").alias("cnt"),
                 ntz_from_millis(F.col("_start") + F.col("_size")).alias("ts"), "t_range")
     )
 
