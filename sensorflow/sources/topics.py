@@ -108,3 +108,9 @@ def next_positions(drained: DataFrame, group_id: str, topic: str) -> DataFrame:
         F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "offset",
         F.current_timestamp().alias("committed_at"),
     )
+
+
+def register_table(spark_df: DataFrame, name: str) -> DataFrame:
+    """Expose decoded topic rows as a named view for SQL (``spark.sql`` with bound parameters)."""
+    spark_df.createOrReplaceTempView(name)
+    return spark_df.sparkSession.table(name)
