@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import contamination, jaccard, language, mixing, sharding, tokens, vectors
+from sensorflow.llm import contamination, jaccard, language, mixing, passages, sharding, substrings, tokens, vectors
 from sensorflow.llm.storage import saved
 from sensorflow.sources.tables import read_table
 
@@ -50,6 +50,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand, at least nearly, in an earlier document too."""
+    return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document holds."""
+    cut = substrings.without_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share at least 0.8 of their runs of five words, and which of each group stays."""
     found = jaccard.similar_texts(read_table(spark, tables_dir, "documents"))
