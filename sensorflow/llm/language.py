@@ -82,7 +82,8 @@ def training_sample(labelled: DataFrame, per_language: int, max_chars: int) -> t
         .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language)
         .select("doc_id").distinct()
     )
-    rows = labelled.join(chosen, "doc_id").filter(F.col("lang").isNotNull() & short).select("lang", "doc_id", "text")
+    rows = labelled.join(F.broadcast(chosen), "doc_id")  # at most per_language ids of each language
+    rows = rows.filter(F.col("lang").isNotNull() & short).select("lang", "doc_id", "text")
     rows = sorted(rows.collect(), key=lambda r: (r.lang, r.doc_id, r.text))
     return [r.text for r in rows], [r.lang for r in rows]
 
