@@ -1,10 +1,10 @@
 """Decoding JSON topic values into typed columns.
 
-Messages are parsed once with ``from_json`` against a declared schema whose
-fields are read as text, then each field is validated and cast with built-in
-expressions.  Reading fields as text keeps quoted numbers ("7", "45.10")
-usable and lets one decoder tell the failure classes apart; the casts use
-``try_cast`` so a bad value becomes null instead of failing the job.
+Messages are parsed once into a variant, then each field is read as text,
+validated and cast with built-in expressions.  Reading fields as text keeps
+quoted numbers ("7", "45.10") usable and lets one decoder tell the failure
+classes apart; the casts use ``try_cast`` so a bad value becomes null instead
+of failing the job.  Numbers keep all their digits.
 
 Decoders return the input columns plus typed fields and flags; the operators
 decide which rows are valid for their purpose.
@@ -14,24 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorflow.schemas import EXACT_TMP, FLAT_READING_TMP
 
-CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
 # Integer literals, or strings of digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
-
-
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names] + [StructField(CORRUPT, StringType())])
-
-
-READING_FIELDS = ["deviceId", "tmp", "ts", "msg"]
-NODE_FIELDS = ["ts", "node"]
-INNER_FIELDS = ["deviceId", "tmp", "ts"]
+# Literals that some producers write and JSON does not know.
+NOT_A_NUMBER = r"(:\s*)(NaN|[+-]?Infinity|-NaN)(?=\s*[,}])"
 
 
 def utf8_text(value: Column) -> Column:
@@ -39,23 +28,37 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def with_parsed(records: DataFrame, source: Column, names: list[str], alias: str) -> DataFrame:
-    """Add ``alias``: the JSON object in ``source`` parsed once, with its fields as text.
+def with_parsed(records: DataFrame, alias: str = "_j") -> DataFrame:
+    """Add ``alias``: ``value`` parsed once as the only element of a JSON array.
 
-    The parse is placed in a one-element ``explode`` so that Catalyst cannot
-    copy the ``from_json`` call into every filter or projection that uses its
-    fields: predicates on generated columns are not pushed below the
-    generator, so each message is parsed exactly once.
+    Inside brackets, anything behind the first value makes the text invalid or
+    a second element.  ``NaN`` and infinities are read as strings.  The parse is
+    placed in a one-element ``explode``, as predicates on generated columns are
+    not pushed below the generator, so each message is parsed exactly once.
     """
-    parsed = F.from_json(source, _text_schema(names), JSON_OPTIONS)
+    text = F.col("value").cast("string")
+    odd = text.contains("NaN") | text.contains("Infinity")
+    text = F.when(odd, F.regexp_replace(text, NOT_A_NUMBER, '$1"$2"')).otherwise(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return records.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
 def is_object_flag(value: Column, parsed: Column) -> Column:
-    """True when bytes are valid UTF-8 and parse as one JSON object; null for a tombstone."""
-    return F.when(value.isNotNull(), F.coalesce(
-        F.is_valid_utf8(value.cast("string")) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False)
-    ))
+    """True when bytes are valid UTF-8 and hold exactly one JSON object; null for a tombstone."""
+    text = value.cast("string")
+    single = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(value.isNotNull(), F.coalesce(F.is_valid_utf8(text) & single & text.rlike(r"^\s*\{"), F.lit(False)))
+
+
+def field_text(parsed: Column, path: str) -> Column:
+    """A field of the message as text; null if it is absent or null."""
+    return F.try_variant_get(parsed, f"$[0].{path}", "string")
+
+
+def has_object(parsed: Column, path: str) -> Column:
+    """Whether a field holds an object, not a string that looks like one."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{path}", "variant"))
+    return F.coalesce(F.when(field_text(parsed, path).startswith("{"), kind.startswith("OBJECT")), F.lit(False))
 
 
 def integer_field(text: Column) -> Column:
@@ -63,11 +66,6 @@ def integer_field(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def is_json_object_text(text: Column) -> Column:
-    """Whether a field read as text held a JSON object."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-
-
 def decode_flat_readings(records: DataFrame) -> DataFrame:
     """Decode flat readings ``{"deviceId":..,"tmp":..,"ts":..}``.
 
@@ -77,15 +75,15 @@ def decode_flat_readings(records: DataFrame) -> DataFrame:
     half-up, null beyond 999.99), ``ts`` (BIGINT ms).  Field names are case-sensitive.
     """
     return (
-        with_parsed(records, F.col("value").cast("string"), READING_FIELDS, "_j")
+        with_parsed(records)
         .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("has_msg", F.col("is_object") & is_json_object_text(F.col("_j.msg")))
-        .withColumn("device_text", F.when(F.col("is_object"), F.col("_j.deviceId")))
+        .withColumn("has_msg", F.col("is_object") & has_object(F.col("_j"), "msg"))
+        .withColumn("device_text", F.when(F.col("is_object"), field_text(F.col("_j"), "deviceId")))
         .withColumn("deviceId", integer_field(F.col("device_text")))
-        .withColumn("tmp_text", F.when(F.col("is_object"), F.col("_j.tmp")))
+        .withColumn("tmp_text", F.when(F.col("is_object"), field_text(F.col("_j"), "tmp")))
         .withColumn("tmp_numeric", F.col("tmp_text").try_cast("decimal(38,18)").isNotNull())
         .withColumn("tmp", F.col("tmp_text").try_cast(FLAT_READING_TMP))
-        .withColumn("ts", integer_field(F.when(F.col("is_object"), F.col("_j.ts"))))
+        .withColumn("ts", integer_field(F.when(F.col("is_object"), field_text(F.col("_j"), "ts"))))
         .drop("_j")
     )
 
@@ -96,19 +94,19 @@ def decode_envelope_readings(records: DataFrame) -> DataFrame:
     Adds: ``is_object``, ``has_msg`` (``msg`` is an object), ``deviceId``
     (BIGINT), ``tmp`` (DECIMAL(18,6), exact, no range limit), ``ts`` (BIGINT ms).
     """
-    outer = (
-        with_parsed(records, F.col("value").cast("string"), ["msg"], "_j")
-        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("has_msg", F.col("is_object") & is_json_object_text(F.col("_j.msg")))
-    )
+    def inner(field: str) -> Column:
+        return F.when(F.col("has_msg"), field_text(F.col("_j"), f"msg.{field}"))
+
     return (
-        with_parsed(outer, F.when(F.col("has_msg"), F.col("_j.msg")), INNER_FIELDS, "_m")
-        .withColumn("device_text", F.col("_m.deviceId"))
+        with_parsed(records)
+        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
+        .withColumn("has_msg", F.col("is_object") & has_object(F.col("_j"), "msg"))
+        .withColumn("device_text", inner("deviceId"))
         .withColumn("deviceId", integer_field(F.col("device_text")))
-        .withColumn("tmp_text", F.col("_m.tmp"))
+        .withColumn("tmp_text", inner("tmp"))
         .withColumn("tmp", F.col("tmp_text").try_cast(EXACT_TMP))
-        .withColumn("ts", integer_field(F.col("_m.ts")))
-        .drop("_j", "_m")
+        .withColumn("ts", integer_field(inner("ts")))
+        .drop("_j")
     )
 
 
@@ -118,28 +116,27 @@ def decode_any_reading(records: DataFrame) -> DataFrame:
     Adds ``deviceId`` (BIGINT), ``tmp`` (DECIMAL(5,2) rounded half-up, null
     beyond 999.99) and ``ts`` (BIGINT ms).
     """
-    wrapped = is_json_object_text(F.col("_j.msg"))
-
     def pick(field: str) -> Column:
-        return F.when(F.col("is_object"), F.when(wrapped, F.col("_m")[field]).otherwise(F.col("_j")[field]))
+        own = F.when(F.col("is_object"), field_text(F.col("_j"), field))
+        return F.when(F.col("_wrapped"), field_text(F.col("_j"), f"msg.{field}")).otherwise(own)
 
-    outer = with_parsed(records, F.col("value").cast("string"), READING_FIELDS, "_j").withColumn(
-        "is_object", is_object_flag(F.col("value"), F.col("_j")))
     return (
-        with_parsed(outer, F.when(wrapped, F.col("_j.msg")), INNER_FIELDS, "_m")
+        with_parsed(records)
+        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
+        .withColumn("_wrapped", F.col("is_object") & has_object(F.col("_j"), "msg"))
         .withColumn("deviceId", integer_field(pick("deviceId")))
         .withColumn("tmp", pick("tmp").try_cast(FLAT_READING_TMP))
         .withColumn("ts", integer_field(pick("ts")))
-        .drop("_j", "_m")
+        .drop("_j", "_wrapped")
     )
 
 
 def decode_node_events(records: DataFrame) -> DataFrame:
     """Decode node events ``{"ts":..,"node":..}``: adds ``is_object``, ``ts`` (BIGINT) and ``node`` (text as sent)."""
     return (
-        with_parsed(records, F.col("value").cast("string"), NODE_FIELDS, "_j")
+        with_parsed(records)
         .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("ts", integer_field(F.when(F.col("is_object"), F.col("_j.ts"))))
-        .withColumn("node", F.when(F.col("is_object"), F.col("_j.node")))
+        .withColumn("ts", integer_field(F.when(F.col("is_object"), field_text(F.col("_j"), "ts"))))
+        .withColumn("node", F.when(F.col("is_object"), field_text(F.col("_j"), "node")))
         .drop("_j")
     )

@@ -42,8 +42,8 @@ def ntz_from_millis(millis: Column) -> Column:
 
 
 def instant_from_millis(millis: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant; null when out of the supported range."""
-    in_range = F.abs(millis) < F.lit(9_000_000_000_000_000 // 1000)
+    """Epoch milliseconds as a TIMESTAMP instant; null outside the years 1 to 9999."""
+    in_range = millis.between(-62_135_596_800_000, 253_402_300_799_999)
     return F.when(in_range, F.timestamp_millis(millis))
 
 

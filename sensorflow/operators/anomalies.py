@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,15 +31,27 @@ def flag_anomalies(readings: DataFrame, profiles: DataFrame, threshold: float =
                    min_history: int = 30, floor: float = 0.5) -> DataFrame:
     """Readings whose robust z-score ``|tmp - median| / (1.4826 * MAD)`` exceeds ``threshold``.
 
-    Devices with fewer than ``min_history`` readings are not scored.  ``floor``
+    Devices with fewer than ``min_history`` readings are scored against the
+    median and spread of the devices with more, or of all if none has.  ``floor``
     bounds the spread from below so a device with constant readings does not
     flag every small change.  Returns the reading columns plus
     ``median_tmp, mad_tmp, score``.
     """
+    known = F.col("readings") >= min_history
+
+    def usual(column: str) -> Column:
+        return F.coalesce(F.median(F.when(known, F.col(column))), F.median(column))
+
+    fleet = profiles.agg(usual("median_tmp").alias("fleet_median"), usual("mad_tmp").alias("fleet_mad"))
+    profiles = profiles.join(fleet).select(  # one row, so this adds two columns
+        "deviceId",
+        F.when(known, F.col("median_tmp")).otherwise(F.col("fleet_median")).alias("median_tmp"),
+        F.when(known, F.col("mad_tmp")).otherwise(F.col("fleet_mad")).alias("mad_tmp"),
+    )
     scale = F.greatest(F.col("mad_tmp") * F.lit(1.4826), F.lit(floor))
     scored = (
         readings.where(F.col("tmp").isNotNull())
-        .join(profiles.where(F.col("readings") >= min_history), "deviceId")
+        .join(profiles, "deviceId")
         .withColumn("score", F.abs(F.col("tmp").cast("double") - F.col("median_tmp")) / scale)
     )
     return scored.where(F.col("score") > threshold)

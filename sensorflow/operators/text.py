@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,52 +64,20 @@ def vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary (Misra-Gries), merged batch by batch.
-
-    Each Arrow batch is counted exactly and folded into at most ``capacity``
-    counters; whenever there are more, the (capacity+1)-th largest count is
-    subtracted from all and non-positive counters are dropped.  Every count is
-    then an underestimate by at most n/(capacity+1) for a partition of n tokens.
-    A last row with a null word carries n.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for word, cnt in batch["word"].value_counts(sort=False, dropna=False).items():
-                counters[word] = counters.get(word, 0) + int(cnt)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        words = list(counters) + [None]
-        counts = list(counters.values()) + [seen]
-        yield pd.DataFrame({"word": pd.Series(words, dtype=object), "cnt": pd.Series(counts, dtype="int64")})
-
-    return summarize
-
-
 def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
     """``word, cnt_approx`` for tokens making up at least ``support`` of all tokens, in one pass.
 
-    Each task summarises its tokens with Misra-Gries counters sized so the
-    merged counts undercount by at most ``error * N``; summaries (at most
-    1/error rows per task) are summed by word.  A token is reported when its
-    estimate reaches ``(support - error) * N``: every token at or above the
-    support is reported, none below ``support - 2*error`` is, and each
-    reported count is within ``error * N`` of the truth.
+    A mergeable frequent-items sketch tracks at most ``8 / error`` tokens per
+    task and returns more candidates than can reach the support; a count is
+    within ``error`` of all tokens of the truth.
     """
-    capacity = int(1 / error)
-    summaries = tokens(lines).mapInPandas(_misra_gries(capacity), "word string, cnt long")
-    # At most 1/error rows per task: kept in the shared checkpoint folder so the
-    # text is read once, and the total below is taken from this small table.
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    total = merged.where(F.col("word").isNull()).select(F.sum("cnt")).scalar()
-    return merged.where(
-        F.col("word").isNotNull() & (F.col("cnt") >= total * F.lit(support - error))
-    ).select("word", F.col("cnt").cast("long").alias("cnt_approx"))
+    candidates, tracked = int(2 / support), int(8 / error)
+    found = tokens(lines).agg(
+        F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return found.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= F.col("n") * F.lit(support - error)
+    ).select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("cnt_approx"))
 
 
 def word_running_totals(lines: DataFrame, lines_per_chunk: int = 1024) -> DataFrame:

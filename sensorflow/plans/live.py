@@ -17,7 +17,7 @@ from sensorflow.operators.alerts import parse_rule
 from sensorflow.plans.alerts import insert_by_position
 from sensorflow.schemas import NODE_COUNT_SINK
 from sensorflow.sinks import jdbc
-from sensorflow.sinks.console import labelled
+from sensorflow.sinks.console import console_stream
 from sensorflow.sinks.topic import RELIABLE_PRODUCER
 from sensorflow.sources.topics import socket_lines, topic_stream
 from sensorflow.streaming import jobs
@@ -33,13 +33,6 @@ def _to_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, trigger:
     return writer.start()
 
 
-def _to_console(df: DataFrame, label: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    return (
-        labelled(df, label).writeStream.format("console").outputMode(mode).option("truncate", "false")
-        .option("checkpointLocation", checkpoint).start()
-    )
-
-
 def start_device_average(spark: SparkSession, servers: str, source_topic: str, push_topic: str,
                          checkpoint_dir: str, group_id: str | None = None) -> list[StreamingQuery]:
     """Wrapped readings -> device means per 3 s event-time window -> push messages on ``push_topic``.
@@ -53,9 +46,9 @@ def start_device_average(spark: SparkSession, servers: str, source_topic: str, p
         json_text(F.col("id"), F.col("avgTemperature"), F.col("websocketId"), F.col("content")).alias("value"),
     )
     return [
-        _to_console(records.select(F.col("value").cast("string")), "origin", f"{checkpoint_dir}/raw"),
+        console_stream(records.select(F.col("value").cast("string")), "origin", f"{checkpoint_dir}/raw"),
         _to_topic(messages, servers, push_topic, f"{checkpoint_dir}/push", "2 seconds"),
-        _to_console(means, "device average", f"{checkpoint_dir}/console"),
+        console_stream(means, "device average", f"{checkpoint_dir}/console"),
     ]
 
 
@@ -70,7 +63,7 @@ def start_threshold_alert(spark: SparkSession, servers: str, source_topic: str,
     written = _to_topic(jobs.alert_topic_records(alerts), servers, alert_topic, f"{checkpoint_dir}/alerts",
                         "2 seconds")
     echoed = topic_stream(spark, servers, topic=alert_topic).select(F.col("value").cast("string"))
-    return [written, _to_console(echoed, "alerts", f"{checkpoint_dir}/echo")]
+    return [written, console_stream(echoed, "alerts", f"{checkpoint_dir}/echo")]
 
 
 def start_node_count(spark: SparkSession, servers: str, source_topic: str, url: str, table: str,
@@ -100,4 +93,4 @@ def start_node_count(spark: SparkSession, servers: str, source_topic: str, url:
 def start_socket_word_count(spark: SparkSession, host: str, port: int, checkpoint_dir: str) -> StreamingQuery:
     """Lines from a socket -> running total per token, printed in update mode."""
     counts = jobs.running_word_count_stream(socket_lines(spark, host, port))
-    return _to_console(counts, "word count", checkpoint_dir, mode="update")
+    return console_stream(counts, "word count", checkpoint_dir, output_mode="update")

@@ -98,39 +98,36 @@ def reading_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Device window means computed once per batch and written to two sinks; returns what both received.
-
-    The raw input is tapped into its own folder by the same batch function.
-    """
-    from sensorflow.operators import landing, telemetry as tel
-
+    """Device window means kept by the stream and handed to two sinks; returns the last mean both have of each window."""
     folder = run_folder(spark, "stream_fan_out")
     source = table_stream(spark, tables_dir, "envelope_records", TOPIC_RECORD)
+    return run_fan_out(spark, source, folder)
+
+
+def run_fan_out(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Means per device and 3 s window over ``source``, sent to both sinks whenever a batch changes them.
+
+    Windows stay open for a day of event time, so one that is spread over
+    several batches is averaged over all its readings.
+    """
     sinks = {
         "console": jobs.parquet_batches(f"{folder}/sinks", label="console"),
         "topic": jobs.parquet_batches(f"{folder}/topic_sink", label="topic"),
     }
-    deliver = jobs.fan_out(sinks)
-
-    def per_batch(raw: DataFrame, epoch_id: int) -> None:
-        raw.write.mode("overwrite").parquet(f"{folder}/raw/batch_id={epoch_id}")
-        means = tel.window_means(landing.envelope_readings(raw), 3 * tel.SECOND, ["deviceId"], 6,
-                                 key_alias={"deviceId": "id"}, with_end=False)
-        deliver(means.select("id", "window_start", "avgTemperature"), epoch_id)
-
-    run_available(source, f"{folder}/checkpoint", "append", sink=per_batch, query_name="stream_fan_out")
-    cols = ["sink", "id", "window_start", "avgTemperature"]
-    return spark.read.parquet(f"{folder}/sinks").select(*cols).unionByName(
-        spark.read.parquet(f"{folder}/topic_sink").select(*cols))
+    means = jobs.device_average_stream(source, delay="1 day").select("id", "window_start", "avgTemperature")
+    run_available(means, f"{folder}/checkpoint", "update", sink=jobs.fan_out(sinks), query_name="stream_fan_out")
+    received = spark.read.parquet(f"{folder}/sinks").unionByName(spark.read.parquet(f"{folder}/topic_sink"))
+    return latest_updates(received, ["sink", "id", "window_start"])
 
 
 def run_node_count(spark: SparkSession, source: DataFrame, folder: str, window_seconds: int = 10,
-                   heartbeat_rows_per_second: int = 1, timeout_s: float = 120.0) -> DataFrame:
+                   heartbeat_rows_per_second: int = 1, timeout_s: float | None = None) -> DataFrame:
     """Count nodes per payload ts in processing-time windows until every window holding data has closed.
 
     A ``rate`` source is the heartbeat: its rows move the watermark while the
     input is idle, so the last window is emitted on time.  Heartbeat groups
     are dropped in the sink.  Returns ``ts, window_start, nodenum, groupnum``.
+    With ``timeout_s`` it raises if the windows are still open after that time.
     """
     import time
 
@@ -145,10 +142,12 @@ def run_node_count(spark: SparkSession, source: DataFrame, folder: str, window_s
         counts.writeStream.outputMode("append").foreachBatch(sink)
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(processingTime="1 second").start()
     )
-    deadline = time.time() + timeout_s
+    deadline = time.time() + timeout_s if timeout_s else float("inf")
     try:
         last_data = None
-        while time.time() < deadline and query.exception() is None:
+        while query.exception() is None:
+            if time.time() > deadline:
+                raise TimeoutError(f"windows of the node count were still open after {timeout_s} s")
             for progress in query.recentProgress:
                 if _file_rows(progress) > 0:
                     last_data = max(last_data or 0.0, _batch_time(progress))

@@ -39,7 +39,7 @@ def vocabulary_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens making up at least 0.1% of all occurrences, from one pass of Misra-Gries summaries."""
+    """Tokens making up at least 0.1% of all occurrences, from one pass of mergeable sketches."""
     return text.frequent_words(_lines(spark, tables_dir), support=0.001, error=0.00025)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:
@@ -11,15 +14,19 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(F.lit(label).alias("label"), *df.columns)
 
 
-def print_rows(df: DataFrame, label: str, max_rows: int = 20) -> None:
-    """Print at most ``max_rows`` labelled rows of a batch.  Only those rows reach the driver."""
-    labelled(df, label).show(max_rows, truncate=False)
+def _print_partition(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(*row, sep=" | ")
+
+
+def print_rows(df: DataFrame, label: str) -> None:
+    """Print every row of a batch with its label, each on the executor that holds it."""
+    labelled(df, label).foreachPartition(_print_partition)
 
 
-def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append", max_rows: int = 20):
+def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Start a streaming query printing each micro-batch with a label."""
     return (
-        labelled(df, label).writeStream.format("console").outputMode(output_mode)
-        .option("numRows", max_rows).option("truncate", "false")
+        df.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: print_rows(batch, label))
         .option("checkpointLocation", checkpoint).start()
     )

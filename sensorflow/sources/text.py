@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, value``: one row per line of the text files at ``path`` (files are split across tasks)."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    return spark.read.text(path, lineSep="\n").select(F.input_file_name().alias("file_name"), "value")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     feed does not start another line.
     """
     whole = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_name"), "value")
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
     return whole.select("file_name", F.posexplode(lines).alias("line_no", "value")).select(
         "file_name", (F.col("line_no") + 1).cast("long").alias("line_no"), "value"
     )
@@ -27,7 +27,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``file_name, value``: lines of the text files arriving in ``folder``, as a stream."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select(F.input_file_name().alias("file_name"), "value")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sensorflow.sources.tables import table_path
+
 log = logging.getLogger(__name__)
 
 
@@ -33,9 +35,19 @@ def file_stream(
     return reader.load(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """One table of ``tables_dir`` (``<name>.parquet``) read as a stream."""
-    return file_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of ``tables_dir`` read as a stream: a single file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, tables_dir, schema, file_glob=path.rsplit("/", 1)[1])
 
 
 def run_available(
