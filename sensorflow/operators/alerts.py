@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from dataclasses import dataclass
 from decimal import Decimal
@@ -20,8 +19,8 @@ SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 COUNT_TEXT = r"^[0-9]+$"
 INTERVAL_TEXT = r"^'([0-9]+)' (SECOND|MINUTE|HOUR)$"
 
-# Most rules a run accepts; the rule table is configuration, not data.
-MAX_RULES = 10_000
+# Temperatures of the flat topic lie between these whole degrees.
+COLDEST, HOTTEST = -1000, 999
 
 
 @dataclass(frozen=True)
@@ -93,17 +92,6 @@ def parse_rule(rule_id: int, tem: str | None, lowest_cnt: str | None, interval:
                      int(m.group(1)) * UNIT_SECONDS[m.group(2)], label)
 
 
-def collect_rules(checked: DataFrame, limit: int = MAX_RULES) -> list[AlertRule]:
-    """The valid rules as typed arguments.  The rule table is small configuration; its size is checked."""
-    rows = checked.where("valid").orderBy("rule_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} alert rules")
-    return [
-        AlertRule(r.rule_id, r.tem_value, int(r.lowest_cnt_value), int(r.window_seconds), r.t_range)
-        for r in rows
-    ]
-
-
 def alert_windows(readings: DataFrame, tem, lowest_cnt: int, window_seconds: int) -> DataFrame:
     """``deviceId, start_ms, cnt``: device windows with at least ``max(lowest_cnt, 1)`` readings at or above ``tem``.
 
@@ -128,56 +116,35 @@ def threshold_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds:
     )
 
 
-def _rule_literals(rules: list[AlertRule], thresholds: list[Decimal]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                F.lit(thresholds.index(r.tem)).cast("int").alias("thr"),
-                F.lit(r.min_count).cast("bigint").alias("min_cnt"),
-                F.lit(r.window_seconds * 1000).cast("bigint").alias("size_ms"),
-                F.lit(r.t_range).alias("t_range"),
-            )
-            for r in rules
-        ]
-    )
-
-
-def threshold_alerts_for_rules(readings: DataFrame, rules: list[AlertRule]) -> DataFrame:
-    """``rule_id, deviceId, cnt, ts, t_range`` for every rule, in one scan of the readings.
+def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rule_id, deviceId, cnt, ts, t_range`` for every valid one of the checked ``rules``, in one scan of the readings.
 
-    Readings are first counted per device and slot of the greatest common
-    divisor of the rules' window sizes, one hot count per distinct threshold,
-    in a single aggregation that combines map-side.  Each slot row is then
-    paired with every rule by ``explode`` and summed into the rule's window,
-    so the pairing multiplies slot rows, not readings.
+    Readings below the lowest threshold are dropped, the others counted per
+    device, second and temperature.  Each rule is repeated for every whole
+    degree from its threshold up, so counts meet only rules they can satisfy,
+    in an equi-join that holds for any number of rules.
     """
-    if not rules:
-        return readings.sparkSession.createDataFrame(
-            [], "rule_id bigint, deviceId string, cnt bigint, ts timestamp_ntz, t_range string"
-        )
-    slot_ms = 0
-    for r in rules:
-        slot_ms = math.gcd(slot_ms, r.window_seconds * 1000)
-    thresholds = sorted({r.tem for r in rules})
-    slots = readings.groupBy("deviceId", floor_to(F.col("ts"), slot_ms).alias("_slot")).agg(
-        *[F.count_if(F.col("tmp") >= F.lit(t)).alias(f"_hot{i}") for i, t in enumerate(thresholds)]
+    valid = rules.where("valid").select(
+        "rule_id", F.col("tem_value").alias("tem"), "t_range",
+        F.greatest("lowest_cnt_value", F.lit(1)).alias("min_cnt"),
+        (F.col("window_seconds") * 1000).alias("size_ms"),
     )
-    paired = slots.select(
-        "deviceId", "_slot", F.array(*[F.col(f"_hot{i}") for i in range(len(thresholds))]).alias("_hot"),
-        F.explode(_rule_literals(rules, thresholds)).alias("r"),
+    lowest = valid.select(F.min("tem")).scalar()
+    hot = readings.where(F.col("tmp") >= lowest).groupBy(
+        "deviceId", floor_to(F.col("ts"), 1000).alias("_second"), "tmp"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.greatest(F.floor("tem").cast("int"), F.lit(COLDEST))
+    by_degree = valid.where(F.col("tem") <= HOTTEST + 1).withColumn(
+        "degree", F.explode(F.sequence(F.least(first, F.lit(HOTTEST)), F.lit(HOTTEST)))
     )
+    met = hot.withColumn("degree", F.floor("tmp").cast("int")).join(by_degree, "degree").where("tmp >= tem")
+    start = floor_to(F.col("_second"), F.col("size_ms"))
     return (
-        paired.groupBy(
-            F.col("r.rule_id").alias("rule_id"), "deviceId",
-            floor_to(F.col("_slot"), F.col("r.size_ms")).alias("_start"),
-            F.col("r.size_ms").alias("_size"), F.col("r.min_cnt").alias("_min"),
-            F.col("r.t_range").alias("t_range"),
-        )
-        .agg(F.sum(F.element_at("_hot", F.col("r.thr") + 1)).alias("cnt"))
-        .where(F.col("cnt") >= F.col("_min"))
+        met.groupBy("rule_id", "deviceId", start.alias("_start"), "size_ms", "min_cnt", "t_range")
+        .agg(F.sum("_n").alias("cnt"))
+        .where(F.col("cnt") >= F.col("min_cnt"))
         .select("rule_id", "deviceId", F.col("cnt").cast("long").alias("cnt"),
-                ntz_from_millis(F.col("_start") + F.col("_size")).alias("ts"), "t_range")
+                ntz_from_millis(F.col("_start") + F.col("size_ms")).alias("ts"), "t_range")
     )
 
 

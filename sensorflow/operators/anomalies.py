@@ -42,12 +42,8 @@ def flag_anomalies(readings: DataFrame, profiles: DataFrame, threshold: float =
     def usual(column: str) -> Column:
         return F.coalesce(F.median(F.when(known, F.col(column))), F.median(column))
 
-    fleet = profiles.agg(usual("median_tmp").alias("fleet_median"), usual("mad_tmp").alias("fleet_mad"))
-    profiles = profiles.join(fleet).select(  # one row, so this adds two columns
-        "deviceId",
-        F.when(known, F.col("median_tmp")).otherwise(F.col("fleet_median")).alias("median_tmp"),
-        F.when(known, F.col("mad_tmp")).otherwise(F.col("fleet_mad")).alias("mad_tmp"),
-    )
+    fleet = {c: profiles.select(usual(c)).scalar() for c in ("median_tmp", "mad_tmp")}
+    profiles = profiles.select("deviceId", *[F.when(known, F.col(c)).otherwise(v).alias(c) for c, v in fleet.items()])
     scale = F.greatest(F.col("mad_tmp") * F.lit(1.4826), F.lit(floor))
     scored = (
         readings.where(F.col("tmp").isNotNull())

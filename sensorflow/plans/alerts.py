@@ -40,10 +40,10 @@ def rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.validate_rules(read_table(spark, tables_dir, "alert_rules"))
 
 
-def backfill_rules(spark: SparkSession, tables_dir: str) -> list[al.AlertRule]:
+def backfill_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rules the backfill runs: tem a decimal, lowest_cnt an integer, a valid interval."""
-    checked = al.validate_rules(read_table(spark, tables_dir, "alert_rules"), count_pattern=al.SIGNED_INTEGER_TEXT)
-    return al.collect_rules(checked)
+    rules = al.validate_rules(read_table(spark, tables_dir, "alert_rules"), count_pattern=al.SIGNED_INTEGER_TEXT)
+    return rules.where("valid")
 
 
 def threshold_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,24 +24,39 @@ def append_batches(url: str, table: str, properties: dict[str, str] | None = Non
     return write
 
 
-def merge_statement(target: str, staging: str, key: str, columns: list[str]) -> str:
-    """Standard SQL MERGE replacing whole rows by key; the staged row wins."""
+def merge_statement(target: str, staging: str, key: str, columns: list[str], version: str | None = None) -> str:
+    """Standard SQL MERGE replacing whole rows by key, only by a higher ``version`` if one is named."""
     others = [c for c in columns if c != key]
     sets = ", ".join(f"{c} = s.{c}" for c in others)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
+    newer = f" AND s.{version} > t.{version}" if version else ""
     return (
         f"MERGE INTO {target} t USING {staging} s ON t.{key} = s.{key} "
-        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN MATCHED{newer} THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
     )
 
 
-def upsert_rows(df: DataFrame, url: str, table: str, key: str, properties: dict[str, str] | None = None) -> None:
-    """Upsert a batch that holds at most one row per key: stage it, then MERGE in one statement.
+def mysql_upsert_statement(target: str, staging: str, key: str, columns: list[str], version: str | None = None) -> str:
+    """The same for MySQL, which has no MERGE.  Assignments run in order, so the version is set last."""
+    others = sorted((c for c in columns if c != key), key=lambda c: c == version)
+    value = "IF(s.{v} > {t}.{v}, s.{c}, {t}.{c})" if version else "s.{c}"
+    sets = ", ".join(f"{target}.{c} = {value.format(c=c, v=version, t=target)}" for c in others)
+    cols = ", ".join(columns)
+    vals = ", ".join(f"s.{c}" for c in columns)
+    return f"INSERT INTO {target} ({cols}) SELECT {vals} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
+
+
+def upsert_rows(df: DataFrame, url: str, table: str, key: str, properties: dict[str, str] | None = None,
+                version: str | None = None) -> None:
+    """Upsert a batch that holds at most one row per key: stage it, then merge in one statement.
+
+    With ``version``, a row only replaces one of a lower version, so an old
+    batch that is delivered again changes nothing.
 
     The batch is written to ``<table>_staging`` in parallel; the single MERGE
-    runs on the database.  Re-running the same batch leaves the table as it is.
+    runs on the database.
     """
     staging = f"{table}_staging"
     props = properties or {}
@@ -52,7 +67,8 @@ def upsert_rows(df: DataFrame, url: str, table: str, key: str, properties: dict[
     conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_statement(table, staging, key, df.columns))
+        statement = mysql_upsert_statement if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else merge_statement
+        stmt.executeUpdate(statement(table, staging, key, df.columns, version))
         stmt.close()
     finally:
         conn.close()

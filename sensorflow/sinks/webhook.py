@@ -42,12 +42,23 @@ def text_message(body: str, at_all: bool, at_users: list[str] | None) -> dict:
 
 
 def post_json(url: str, payload: dict, timeout: float = 10.0) -> None:
-    """POST a JSON payload; raises on a non-2xx answer."""
+    """POST a JSON payload; raises unless the answer is 2xx and its body, where it has an ``errcode``, says 0."""
     req = urllib.request.Request(url, data=json.dumps(payload).encode("utf-8"),
                                  headers={"Content-Type": "application/json"}, method="POST")
     with urllib.request.urlopen(req, timeout=timeout) as resp:
         if resp.status // 100 != 2:
             raise RuntimeError(f"webhook answered {resp.status}")
+        check_reply(resp.read())
+
+
+def check_reply(body: bytes) -> None:
+    """Raise if the body of a successful answer reports a refusal."""
+    try:
+        reply = json.loads(body)
+    except ValueError:
+        return
+    if isinstance(reply, dict) and reply.get("errcode", 0) != 0:
+        raise RuntimeError(f"webhook refused the message: {reply}")
 
 
 def pending(outbox: DataFrame, delivered: DataFrame | None) -> DataFrame:
@@ -113,10 +124,9 @@ def deliver_once(outbox: DataFrame, delivered_path: str | None, base_url: str, r
     spark = outbox.sparkSession
     delivered = None
     if delivered_path:
-        try:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(delivered_path)
+        if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
             delivered = spark.read.parquet(delivered_path)
-        except Exception:
-            delivered = None
     # Fixed once, in the shared checkpoint folder, so sending and recording see the same rows.
     todo = pending(outbox, delivered).checkpoint(eager=True)
     deliver(todo, base_url, read_secret, send)

@@ -65,13 +65,14 @@ def _brute_alerts(readings, tem, min_cnt, size_ms):
 
 def test_backfill_matches_brute_force(spark, sf01):
     readings = brute.alert_readings(sf01)
-    rules = alerts.backfill_rules(spark, sf01)
+    rules = alerts.backfill_rules(spark, sf01).collect()
     assert rules
     got = defaultdict(dict)
     for r in alerts.threshold_alert_backfill(spark, sf01).collect():
         got[r.rule_id][(r.deviceId, int(r.ts.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000))] = r.cnt
     for rule in rules:
-        assert got[rule.rule_id] == _brute_alerts(readings, rule.tem, rule.lowest_cnt, rule.window_seconds * 1000)
+        assert got[rule.rule_id] == _brute_alerts(
+            readings, rule.tem_value, rule.lowest_cnt_value, rule.window_seconds * 1000)
 
 
 def test_sql_alert_equals_dataframe_alert(spark, sf01):

@@ -1,6 +1,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import alerts
@@ -45,6 +46,24 @@ def test_merge_statement():
     assert "UPDATE SET num = s.num, price = s.price, seq = s.seq" in sql
 
 
+def test_upserts_keep_newer_rows():
+    columns = ["id", "num", "seq"]
+    merge = jdbc.merge_statement("prices", "staged", "id", columns, version="seq")
+    assert "WHEN MATCHED AND s.seq > t.seq THEN UPDATE" in merge
+    mysql = jdbc.mysql_upsert_statement("prices", "staged", "id", ["seq", "id", "num"], version="seq")
+    assert mysql.endswith(
+        "UPDATE prices.num = IF(s.seq > prices.seq, s.num, prices.num), "
+        "prices.seq = IF(s.seq > prices.seq, s.seq, prices.seq)"
+    )
+
+
+def test_refusal_in_a_successful_answer():
+    webhook.check_reply(b'{"errcode":0,"errmsg":"ok"}')
+    webhook.check_reply(b"<html>")
+    with pytest.raises(RuntimeError):
+        webhook.check_reply(b'{"errcode":310000,"errmsg":"sign not match"}')
+
+
 def test_insert_by_position_casts(spark):
     df = spark.createDataFrame([(7, 3, "2024-01-01 00:00:10", "10-SECOND")], "a int, b int, c string, d string")
     df = df.withColumn("c", F.to_timestamp("c"))
