@@ -10,12 +10,13 @@ from sensorflow.functions.numeric import floor_to, instant_from_millis
 ARRIVAL = ["timestamp", "partition", "offset"]
 
 
-def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str = "1 minute") -> DataFrame:
+def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str = "1 second") -> DataFrame:
     """Add ``wm``: the largest ``ts`` among readings that arrived strictly earlier, minus ``delay_ms``.
 
     Arrival order is ``(timestamp, partition, offset)``.  The running maximum
     is taken inside buckets of arrival time (``bucket``) and carried across
-    buckets through one row per bucket, so no task ever holds the whole stream.
+    buckets through one row per bucket within an hour and one row per hour
+    beyond, so no task ever holds the whole stream.
     Rows tied on all three arrival columns are copies of one record; counting
     a copy as earlier never changes whether a row is late.
     """
@@ -23,9 +24,16 @@ def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str =
     earlier = Window.partitionBy("_bucket").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
     local = framed.withColumn("_local_max", F.max("ts").over(earlier))
     # From the windowed rows (already partitioned by bucket), so the input is decoded once.
-    bucket_max = local.groupBy("_bucket").agg(F.max("ts").alias("_bmax"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_max.select("_bucket", F.max("_bmax").over(before).alias("_before"))
+    hour = F.date_trunc("hour", "_bucket").alias("_hour")
+    bucket_max = local.groupBy("_bucket", hour).agg(F.max("ts").alias("_bmax"))
+    in_hour = Window.partitionBy("_hour").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hour_max = bucket_max.groupBy("_hour").agg(F.max("_bmax").alias("_hmax"))
+    carried = (
+        bucket_max.withColumn("_earlier", F.max("_bmax").over(in_hour))
+        .join(hour_max.select("_hour", F.max("_hmax").over(hours).alias("_hours_before")), "_hour")
+        .select("_bucket", F.greatest("_earlier", "_hours_before").alias("_before"))
+    )
     return (
         local.join(carried, "_bucket")
         .withColumn("wm", F.greatest("_local_max", "_before") - F.lit(delay_ms))

@@ -37,17 +37,19 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("id").isNull()).withColumn("reason", F.lit("null id"))
 
 
-def change_log(updates: DataFrame, seq_per_bucket: int = 10**12) -> DataFrame:
+def change_log(updates: DataFrame, rows_per_bucket: int = 250_000) -> DataFrame:
     """``id, seq, num, price, prev_price, changed`` for every change of every id in seq order.
 
     Replays (rows with the same seq) and rows with a null id are removed.
     ``changed`` is true when num or price differ from the id's previous row
     (null-safe), and for its first row.  The previous row is found per bucket
-    of the seq range, so an id with a large share of the changes is still
-    spread over many tasks.
+    of the seq range, each about ``rows_per_bucket`` changes wide, so an id with
+    a large share of the changes is still spread over many tasks.
     """
     distinct = updates.where(F.col("id").isNotNull()).dropDuplicates(["seq"])
-    bucket = F.floor(F.col("seq") / F.lit(seq_per_bucket))
+    rows, first_seq, last_seq = updates.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
+    width = max(1, (last_seq - first_seq + 1) * rows_per_bucket // rows) if rows else 1
+    bucket = F.floor((F.col("seq") - F.lit(first_seq)) / F.lit(width))
     with_prev = previous_row(distinct, ["id"], "seq", bucket, carry=["num", "price"])
     first = F.col("prev_seq").isNull()
     same = F.col("num").eqNullSafe(F.col("prev_num")) & F.col("price").eqNullSafe(F.col("prev_price"))

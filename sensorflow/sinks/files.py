@@ -13,11 +13,11 @@ def write_by_date(df: DataFrame, path: str, date: Column, column: str = "event_d
 
     Dynamic partition overwrite makes a rerun of some dates idempotent and
     leaves the other dates untouched.  Rows are clustered by date first so
-    each task writes few files.
+    each task writes few files; a date with much data is split over several tasks.
     """
     (
         df.withColumn(column, date)
-        .repartition(column)
+        .hint("rebalance", F.col(column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 
 def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 batch_size: int = 3, max_connections: int = 8) -> None:
-    """Append rows to a table, flushing every ``batch_size`` rows, with at most ``max_connections`` writers."""
+    """Append rows to a table, flushing every ``batch_size`` rows, with at most ``max_connections`` writers.
+
+    The rows are shuffled to the writers, so what computes them keeps its own parallelism.
+    """
     (
-        df.coalesce(max_connections).write.format("jdbc")
+        df.repartition(max_connections).write.format("jdbc")
         .option("url", url).option("dbtable", table).option("batchsize", batch_size)
         .options(**(properties or {})).mode("append").save()
     )

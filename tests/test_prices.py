@@ -69,6 +69,6 @@ def test_change_log_across_small_buckets(spark, odd):
     from sensorflow.sources.tables import read_table
 
     updates = read_table(spark, odd, "price_updates")
-    a = {tuple(r) for r in prices.change_log(updates, seq_per_bucket=10**6).collect()}
+    a = {tuple(r) for r in prices.change_log(updates, rows_per_bucket=20).collect()}
     b = {tuple(r) for r in prices.change_log(updates).collect()}
     assert a == b
