@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sensorflow.llm.shingles import mixed
 
 SHORT = 16
-PACKED = "bucket int, doc_ids binary, starts binary, lengths binary, anchors binary, data binary, n_bytes long"
+PACKED = "bucket int, n_segments long, places binary, data binary, n_bytes long"
 RUNS = "doc_id long, begin long, end long"
 _BATCH_BYTES = 16 << 20
+_ZSTD = pa.Codec("zstd", compression_level=3)
 
 
 def _raw(text: str | None) -> np.ndarray:
@@ -49,6 +50,19 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return first, last - 1 + length, least[first]
 
 
+def _places(*columns: np.ndarray) -> bytes:
+    """Integer columns, with bytes of the same weight side by side so that they compress well."""
+    table = np.stack([c.astype("<i8") for c in columns])
+    return _ZSTD.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True)
+
+
+def _read_places(places: bytes, n: int) -> np.ndarray:
+    """Document ids, starts, lengths and anchors of ``n`` segments, a row for each."""
+    raw = np.frombuffer(_ZSTD.decompress(places, 4 * 8 * n, asbytes=True), np.uint8)
+    table = np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").reshape(4, n)
+    return np.concatenate([np.cumsum(table[:1], axis=1), table[1:]])
+
+
 def _pack(docs: list[tuple[int, np.ndarray]], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The segments of some documents, one row for each bucket they go to."""
     found = [(doc_id, data, *segments(data, length)) for doc_id, data in docs]
@@ -64,12 +78,13 @@ def _pack(docs: list[tuple[int, np.ndarray]], length: int, buckets: int) -> Iter
         mine = order[a:b]
         size = lengths[mine]
         at = np.repeat(begin[mine] + shift[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        arrays = (ids[mine], begin[mine], size.astype(np.int32), anchors[mine])
-        packed = pa.compress(data[at].tobytes(), codec="zstd", asbytes=True)
+        # Half an anchor is enough: segments that meet by chance are still compared byte by byte.
+        places = _places(np.diff(ids[mine], prepend=0), begin[mine], size, anchors[mine] >> np.uint64(32))
+        packed = _ZSTD.compress(data[at].tobytes(), asbytes=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([int(bucket[mine[0]])], pa.int32()), *(pa.array([x.tobytes()]) for x in arrays),
+            [pa.array([int(bucket[mine[0]])], pa.int32()), pa.array([len(mine)], pa.int64()), pa.array([places]),
              pa.array([packed]), pa.array([int(size.sum())])],
-            names=["bucket", "doc_ids", "starts", "lengths", "anchors", "data", "n_bytes"],
+            names=["bucket", "n_segments", "places", "data", "n_bytes"],
         )
 
 
@@ -85,11 +100,8 @@ def _ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     """Stretches of a bucket's segments that an earlier document holds."""
-    ids, begin, size, anchors = (
-        np.concatenate([np.frombuffer(r[c], t) for r in rows])
-        for c, t in (("doc_ids", np.int64), ("starts", np.int64), ("lengths", np.int32), ("anchors", np.uint64))
-    )
-    data = np.concatenate([np.frombuffer(pa.decompress(r["data"], r["n_bytes"], codec="zstd"), np.uint8) for r in rows])
+    ids, begin, size, anchors = np.concatenate([_read_places(r["places"], r["n_segments"]) for r in rows], axis=1)
+    data = np.concatenate([np.frombuffer(_ZSTD.decompress(r["data"], r["n_bytes"]), np.uint8) for r in rows])
     at = np.cumsum(size, dtype=np.int64) - size
     order = np.lexsort((ids, anchors))
     group = np.cumsum(np.diff(anchors[order], prepend=anchors[order[:1]]) != 0)
