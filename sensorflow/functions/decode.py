@@ -19,8 +19,6 @@ from sensorflow.schemas import EXACT_TMP, FLAT_READING_TMP
 
 # Integer literals, or strings of digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
-# Literals that some producers write and JSON does not know.
-NOT_A_NUMBER = r"(:\s*)(NaN|[+-]?Infinity|-NaN)(?=\s*[,}])"
 
 
 def utf8_text(value: Column) -> Column:
@@ -32,13 +30,11 @@ def with_parsed(records: DataFrame, alias: str = "_j") -> DataFrame:
     """Add ``alias``: ``value`` parsed once as the only element of a JSON array.
 
     Inside brackets, anything behind the first value makes the text invalid or
-    a second element.  ``NaN`` and infinities are read as strings.  The parse is
-    placed in a one-element ``explode``, as predicates on generated columns are
-    not pushed below the generator, so each message is parsed exactly once.
+    a second element.  A bare ``NaN`` is not JSON.  The parse is placed in a
+    one-element ``explode``, as predicates on generated columns are not pushed
+    below the generator, so each message is parsed exactly once.
     """
     text = F.col("value").cast("string")
-    odd = text.contains("NaN") | text.contains("Infinity")
-    text = F.when(odd, F.regexp_replace(text, NOT_A_NUMBER, '$1"$2"')).otherwise(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return records.select("*", F.explode(F.array(parsed)).alias(alias))
 

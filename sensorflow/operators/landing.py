@@ -55,8 +55,12 @@ def flat_landing_reason() -> Column:
 
 
 def envelope_landing_reason() -> Column:
-    """Why a wrapped reading is rejected, or null when it is kept (deviceId, tmp and ts all present)."""
-    return F.when(envelope_outcome() != "valid", envelope_outcome())
+    """Why a wrapped reading is rejected, or null when it is kept.
+
+    A temperature that can't be read is a missing field, like deviceId and ts.
+    """
+    outcome = envelope_outcome()
+    return F.when(outcome == "bad_tmp", "missing_field").when(outcome != "valid", outcome)
 
 
 READING_COLUMNS = ["partition", "offset", "deviceId", "tmp", "ts", "event_time"]
@@ -97,6 +101,12 @@ def quarantine(classified: DataFrame) -> DataFrame:
     )
 
 
+def rejections_by_hour(rejected: DataFrame) -> DataFrame:
+    """``topic, reason, hour_start, rows`` of quarantined messages, by the hour of their record time."""
+    return rejected.groupBy("topic", "reason", F.window("timestamp", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
 def alert_readings(records: DataFrame) -> DataFrame:
     """Readings as the threshold alert sees them: ``deviceId`` is the field's text
     (so 7 and "0007" differ, null is its own group), ``tmp`` DECIMAL(5,2), ``ts`` ms.

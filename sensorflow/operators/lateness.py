@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.numeric import floor_to, instant_from_millis
+from sensorflow.functions.numeric import floor_to, instant_from_millis, ntz_from_millis
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -41,6 +43,26 @@ def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str =
     )
 
 
+def missed_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds: int, t_range: str,
+                  delay_ms: int) -> DataFrame:
+    """``deviceId, cnt, ts, t_range, on_time_cnt``: alerts that a live job can miss.
+
+    These are device windows with enough readings at or above ``tem`` of which
+    too few arrived before the watermark, ``delay_ms`` behind the largest event
+    time, reached the end of the window.  ``readings`` are those of
+    ``landing.alert_readings``; cold ones move the watermark too.
+    """
+    size, least = window_seconds * 1000, max(int(lowest_cnt), 1)
+    end_ms = floor_to(F.col("ts"), size) + F.lit(size)
+    hot = with_watermark_at_arrival(readings, delay_ms).where(F.col("tmp") >= F.lit(Decimal(str(tem))))
+    counts = hot.groupBy("deviceId", end_ms.alias("_end")).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if(F.coalesce(end_ms > F.col("wm"), F.lit(True))).alias("on_time_cnt"),
+    )
+    return counts.where((F.col("cnt") >= least) & (F.col("on_time_cnt") < least)).select(
+        "deviceId", "cnt", ntz_from_millis(F.col("_end")).alias("ts"), F.lit(t_range).alias("t_range"), "on_time_cnt")
+
+
 def late_readings(readings: DataFrame, size_ms: int = 3000, delay_ms: int = 10) -> DataFrame:
     """``partition, offset, id, ts, window_end, lateness_ms`` of readings whose window closed before they arrived.
 

@@ -173,3 +173,14 @@ def delay_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
              F.percentile_approx("delay_ms", [0.5, 0.99], accuracy).alias("_q"))
         .select("topic", "hour_start", "cnt", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms"))
     )
+
+
+def silent_devices(readings: DataFrame, allowed_ms: int) -> DataFrame:
+    """``deviceId, last_event_time, gap_ms`` of devices silent for more than ``allowed_ms``.
+
+    The gap runs from a device's largest ``ts`` to the largest of all devices.
+    """
+    last = readings.groupBy("deviceId").agg(F.max("ts").alias("_last"))
+    gaps = last.withColumn("gap_ms", last.select(F.max("_last")).scalar() - F.col("_last"))
+    return gaps.where(F.col("gap_ms") > allowed_ms).select(
+        "deviceId", instant_from_millis(F.col("_last")).alias("last_event_time"), "gap_ms")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from sensorflow.functions.encode import alert_value
 from sensorflow.operators import alerts as al
-from sensorflow.operators import landing
+from sensorflow.operators import deliveries, landing, lateness
 from sensorflow.functions.numeric import ntz_from_millis
 from sensorflow.schemas import ALERT_SINK
+from sensorflow.session import run_folder
 from sensorflow.sources.tables import read_table
+from sensorflow.streaming.jobs import alert_topic_records
 
 # The alert job's default arguments: threshold 50, at least 2 readings, 10 s windows.
 DEFAULT_TEM = "50"
@@ -104,3 +108,29 @@ def alert_delivery_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One notification per alert of every valid rule, with the rule's mentions."""
     alerts = threshold_alert_backfill(spark, tables_dir)
     return al.alert_outbox(alerts, read_table(spark, tables_dir, "alert_rules"))
+
+
+def missed_alerts(spark: SparkSession, tables_dir: str, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Alerts (50, at least 2, 10 s, 2 s delay) that the live job can miss because readings came late.
+
+    Their alert-topic records, ``key, value``, go to ``publish``, such as a
+    call of ``sinks.topic.write_topic``; without it they are written as a table
+    beside the alerts, under the session's checkpoint root.
+    """
+    folder = run_folder(spark, "missed_alerts")
+    found = lateness.missed_alerts(
+        _alert_readings(spark, tables_dir), DEFAULT_TEM, DEFAULT_LOWEST_CNT, 10, "10-SECOND", delay_ms=2000)
+    found.write.parquet(f"{folder}/alerts")
+    alerts = spark.read.schema(found.schema).parquet(f"{folder}/alerts")
+    records = alert_topic_records(alerts)
+    if publish is None:
+        records.write.parquet(f"{folder}/alert_topic")
+    else:
+        publish(records)
+    return alerts
+
+
+def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every queued or sent alert, how often and when it was delivered."""
+    return deliveries.delivery_log(
+        read_table(spark, tables_dir, "alert_outbox"), read_table(spark, tables_dir, "delivery_attempts"))

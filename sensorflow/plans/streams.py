@@ -8,13 +8,17 @@ session's checkpoint root, and returns those rows.  On a cluster the same
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.schemas import TEXT_LINE, TOPIC_RECORD
 from sensorflow.session import run_folder
 from sensorflow.sinks.console import print_rows
+from sensorflow.sources.tables import RECORD_TABLES
 from sensorflow.streaming import jobs
+from sensorflow.streaming.archive import archive_batches, read_archive
 from sensorflow.streaming.runner import run_available, table_stream
 
 
@@ -107,14 +111,14 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fan_out(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
     """Means per device and 3 s window over ``source``, sent to both sinks whenever a batch changes them.
 
-    Windows stay open for a day of event time, so one that is spread over
-    several batches is averaged over all its readings.
+    Windows never close, so one that is spread over several batches is averaged
+    over all its readings, however late they come.
     """
     sinks = {
         "console": jobs.parquet_batches(f"{folder}/sinks", label="console"),
         "topic": jobs.parquet_batches(f"{folder}/topic_sink", label="topic"),
     }
-    means = jobs.device_average_stream(source, delay="1 day").select("id", "window_start", "avgTemperature")
+    means = jobs.device_average_stream(source, delay=None).select("id", "window_start", "avgTemperature")
     run_available(means, f"{folder}/checkpoint", "update", sink=jobs.fan_out(sinks), query_name="stream_fan_out")
     received = spark.read.parquet(f"{folder}/sinks").unionByName(spark.read.parquet(f"{folder}/topic_sink"))
     return latest_updates(received, ["sink", "id", "window_start"])
@@ -195,3 +199,17 @@ def node_count_heartbeat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live node count with a heartbeat, so its last window closes on an idle input."""
     source = table_stream(spark, tables_dir, "node_records", TOPIC_RECORD)
     return run_node_count(spark, source, run_folder(spark, "node_count_heartbeat"))
+
+
+def run_archive(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Add the records of ``source`` to the archive in ``folder``, each once; returns the whole archive."""
+    run_available(source, f"{folder}/checkpoint", "append", sink=archive_batches(f"{folder}/records"),
+                  query_name="topic_archive")
+    return read_archive(spark, f"{folder}/records").select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "record_date")
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw records of every topic, archived by topic and record date."""
+    topics = [table_stream(spark, tables_dir, name, TOPIC_RECORD) for name in RECORD_TABLES]
+    return run_archive(spark, reduce(DataFrame.unionByName, topics), run_folder(spark, "topic_archive_job"))

@@ -9,6 +9,8 @@ from sensorflow.functions.encode import average_message, json_text
 from sensorflow.operators import landing, lateness, records as rec, telemetry as tel
 from sensorflow.operators.anomalies import device_profiles, flag_anomalies
 from sensorflow.operators.ordering import global_index
+from sensorflow.session import run_folder
+from sensorflow.sinks.files import read_dated, write_landing
 from sensorflow.sources.tables import read_all_records, read_table
 
 
@@ -20,14 +22,34 @@ def _wrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.envelope_readings(read_table(spark, tables_dir, "envelope_records"))
 
 
+def land(spark: SparkSession, tables_dir: str, table: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Land one readings topic in ``folder``: the tables of its valid readings and of its rejected messages.
+
+    A rerun into the same folder replaces the dates it holds.  Without
+    ``folder`` the tables go to a new one under the session's checkpoint root.
+    """
+    folder = folder or run_folder(spark, f"{table}_landing")
+    classify = {"reading_records": landing.classify_flat, "envelope_records": landing.classify_envelope}[table]
+    classified = classify(read_table(spark, tables_dir, table))
+    write_landing(classified, f"{folder}/readings", f"{folder}/quarantine")
+    valid, rejected = classified.select(*landing.READING_COLUMNS), landing.quarantine(classified)
+    return read_dated(spark, f"{folder}/readings", valid.schema), read_dated(spark, f"{folder}/quarantine", rejected.schema)
+
+
 def reading_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid flat readings, typed: ``partition, offset, deviceId, tmp, ts, event_time``."""
-    return _flat(spark, tables_dir)
+    """Valid flat readings as landed, typed: ``partition, offset, deviceId, tmp, ts, event_time``."""
+    return land(spark, tables_dir, "reading_records")[0]
 
 
 def envelope_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid wrapped readings, typed, tmp exact to 6 decimals."""
-    return _wrapped(spark, tables_dir)
+    """Valid wrapped readings as landed, typed, tmp exact to 6 decimals."""
+    return land(spark, tables_dir, "envelope_records")[0]
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``topic, reason, hour_start, rows``: what landing both readings topics put into quarantine."""
+    rejected = [land(spark, tables_dir, table)[1] for table in ("reading_records", "envelope_records")]
+    return landing.rejections_by_hour(rejected[0].unionByName(rejected[1]))
 
 
 def decode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +113,11 @@ def device_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tel.device_activity(_flat(spark, tables_dir))
 
 
+def device_silence_report(spark: SparkSession, tables_dir: str, allowed_ms: int = 60_000) -> DataFrame:
+    """Devices whose last reading is more than a minute older than the topic's latest one."""
+    return tel.silent_devices(_flat(spark, tables_dir), allowed_ms)
+
+
 def distinct_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct devices per UTC hour."""
     return tel.hourly_distinct_devices(_flat(spark, tables_dir))

@@ -70,6 +70,26 @@ CONSUMER_POSITION = StructType(
     ]
 )
 
+# Notifications queued for the chat webhook.
+ALERT_OUTBOX = StructType(
+    [
+        StructField("outbox_id", LongType()),
+        StructField("alert_key", StringType()),
+        StructField("created_at", TimestampType()),
+    ]
+)
+
+# Requests to the webhook and its answers.
+DELIVERY_ATTEMPT = StructType(
+    [
+        StructField("attempt_id", LongType()),
+        StructField("alert_key", StringType()),
+        StructField("sent_at", TimestampType()),
+        StructField("status", IntegerType()),
+        StructField("reply", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "reading_records": TOPIC_RECORD,
     "envelope_records": TOPIC_RECORD,
@@ -78,6 +98,8 @@ TABLE_SCHEMAS = {
     "price_updates": PRICE_UPDATE,
     "alert_rules": ALERT_RULE,
     "consumer_positions": CONSUMER_POSITION,
+    "alert_outbox": ALERT_OUTBOX,
+    "delivery_attempts": DELIVERY_ATTEMPT,
 }
 
 # Wire and sink schemas of the jobs.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorflow.functions.numeric import utc_day
 
@@ -25,6 +26,11 @@ def write_by_date(df: DataFrame, path: str, date: Column, column: str = "event_d
     )
 
 
+def read_dated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All dates of a table written by ``write_by_date``, without the date column."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def write_landing(classified: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Land decoded readings: valid rows by event date, rejected rows with raw bytes and reason by record date."""
     from sensorflow.operators.landing import READING_COLUMNS, quarantine

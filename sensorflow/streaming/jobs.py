@@ -21,15 +21,17 @@ from sensorflow.operators import landing
 from sensorflow.operators.text import tokens
 
 
-def device_average_stream(records: DataFrame, window: str = "3 seconds", delay: str = "10 milliseconds") -> DataFrame:
+def device_average_stream(records: DataFrame, window: str = "3 seconds",
+                          delay: str | None = "10 milliseconds") -> DataFrame:
     """Mean temperature per device and event-time window of wrapped readings, one row per closed window.
 
     Returns ``id, window_start, window_end, cnt, avgTemperature, websocketId, content``.
-    Rows arriving after the watermark passed their window are dropped.
+    Rows arriving after the watermark passed their window are dropped.  Without
+    ``delay`` there is no watermark: no row is late, and all windows stay in the state.
     """
     readings = landing.envelope_readings(records)
     means = (
-        readings.withWatermark("event_time", delay)
+        (readings.withWatermark("event_time", delay) if delay else readings)
         .groupBy(F.window("event_time", window), F.col("deviceId"))
         .agg(F.sum(widened("tmp", 6)).alias("_total"), F.count("tmp").alias("cnt"))
     )

@@ -17,13 +17,17 @@ def rows(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
+def not_json(literal: str):
+    raise ValueError(f"{literal} is not JSON")
+
+
 def parse(value: bytes | None):
     """(outcome-so-far, object): 'tombstone', 'malformed' or None with the decoded dict."""
     if value is None:
         return "tombstone", None
     try:
         text = value.decode("utf-8")
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=not_json)
     except (UnicodeDecodeError, ValueError):
         return "malformed", None
     if not isinstance(obj, dict):

@@ -23,7 +23,7 @@ def messages(spark, *texts):
 @pytest.mark.parametrize("text,is_object", [
     (GOOD, True), (f" {GOOD}\n", True), (f"{GOOD} xyz", False), (GOOD * 2, False), (f"{GOOD},{GOOD}", False),
     (f"{GOOD},null", False), (GOOD.replace('"', "'"), False), (f"[{GOOD}]", False), ("", False), ("null", False),
-    (GOOD.replace("45.10", "NaN"), True),
+    (GOOD.replace("45.10", "NaN"), False),
 ])
 def test_one_json_object(spark, text, is_object):
     assert decode_flat_readings(messages(spark, text)).first().is_object is is_object
