@@ -2,14 +2,15 @@
 
 Every window of ``length`` bytes is compared with all others, though only those that can be equal meet:
 windows are sent where the least hash among their short substrings leads, which is the same for equal
-windows.  Neighbouring windows mostly share it and travel together as one segment.  Where segments of
-several documents meet, their windows are ordered by columns: rounds extend the compared prefix of all
-windows at once, until windows of equal rank have all bytes in common.
+windows.  Neighbouring windows mostly share it and travel together as one segment.  The hashes alone
+are compared first, so that only segments whose hash several documents have are sent at all.  Where they
+meet, their windows are ordered by columns: rounds extend the compared prefix of all windows at once, until
+windows of equal rank have all bytes in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from sensorflow.llm.shingles import mixed
 
 SHORT = 16
+HASHES = "bucket int, n_hashes long, places binary"
+SHARED = "doc_id long, hash long"
 PACKED = "bucket int, n_segments long, places binary, data binary, n_bytes long"
 RUNS = "doc_id long, begin long, end long"
 _BATCH_BYTES = 16 << 20
@@ -56,16 +59,55 @@ def _places(*columns: np.ndarray) -> bytes:
     return _ZSTD.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True)
 
 
-def _read_places(places: bytes, n: int) -> np.ndarray:
-    """Document ids, starts, lengths and anchors of ``n`` segments, a row for each."""
-    raw = np.frombuffer(_ZSTD.decompress(places, 4 * 8 * n, asbytes=True), np.uint8)
-    table = np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").reshape(4, n)
+def _read_places(places: bytes, columns: int, n: int) -> np.ndarray:
+    """Columns of ``n`` integers, the first of them document ids given by their differences."""
+    raw = np.frombuffer(_ZSTD.decompress(places, columns * 8 * n, asbytes=True), np.uint8)
+    table = np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").reshape(columns, n)
     return np.concatenate([np.cumsum(table[:1], axis=1), table[1:]])
 
 
-def _pack(docs: list[tuple[int, np.ndarray]], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The segments of some documents, one row for each bucket they go to."""
-    found = [(doc_id, data, *segments(data, length)) for doc_id, data in docs]
+def _hash(anchors: np.ndarray) -> np.ndarray:
+    """Half an anchor, which is enough: segments that meet by chance are still compared byte by byte."""
+    return (anchors >> np.uint64(32)).astype(np.int64)
+
+
+def _pack_hashes(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The anchors' hashes of some documents, one row for each bucket they go to."""
+    found = [np.unique(segments(data, length)[2]) for _, data, _ in docs]
+    ids = np.repeat(np.array([d[0] for d in docs], np.int64), [len(f) for f in found])
+    anchors = np.concatenate(found)
+    bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for a, b in zip(cuts, np.append(cuts[1:], len(order))):
+        mine = order[a:b]
+        places = _places(np.diff(ids[mine], prepend=0), _hash(anchors[mine]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([int(bucket[mine[0]])], pa.int32()), pa.array([len(mine)], pa.int64()), pa.array([places])],
+            names=["bucket", "n_hashes", "places"],
+        )
+
+
+def _shared_hashes(rows: list[dict]) -> pa.RecordBatch:
+    """Hashes of a bucket that several documents have, with each of those."""
+    ids, hashes = np.concatenate([_read_places(r["places"], 2, r["n_hashes"]) for r in rows], axis=1)
+    order = np.argsort(hashes, kind="stable")
+    ids, hashes = ids[order], hashes[order]
+    first = np.flatnonzero(np.diff(hashes, prepend=-1))
+    several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+    kept = np.repeat(several, np.diff(np.append(first, len(ids))))
+    return pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(hashes[kept])], names=["doc_id", "hash"])
+
+
+def _shared_segments(data: np.ndarray, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    begin, end, anchors = segments(data, length)
+    kept = np.isin(_hash(anchors), hashes)
+    return begin[kept], end[kept], anchors[kept]
+
+
+def _pack(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The segments of some documents that others may have, one row for each bucket they go to."""
+    found = [(doc_id, data, *_shared_segments(data, length, hashes)) for doc_id, data, hashes in docs]
     ids = np.repeat([f[0] for f in found], [len(f[2]) for f in found]).astype(np.int64)
     shifts = np.cumsum([0, *(len(f[1]) for f in found)])
     begin, end, anchors = (np.concatenate([f[i] for f in found]) for i in (2, 3, 4))
@@ -78,8 +120,7 @@ def _pack(docs: list[tuple[int, np.ndarray]], length: int, buckets: int) -> Iter
         mine = order[a:b]
         size = lengths[mine]
         at = np.repeat(begin[mine] + shift[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        # Half an anchor is enough: segments that meet by chance are still compared byte by byte.
-        places = _places(np.diff(ids[mine], prepend=0), begin[mine], size, anchors[mine] >> np.uint64(32))
+        places = _places(np.diff(ids[mine], prepend=0), begin[mine], size, _hash(anchors[mine]))
         packed = _ZSTD.compress(data[at].tobytes(), asbytes=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array([int(bucket[mine[0]])], pa.int32()), pa.array([len(mine)], pa.int64()), pa.array([places]),
@@ -100,7 +141,7 @@ def _ranks(data: np.ndarray, length: int) -> np.ndarray:
 
 def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     """Stretches of a bucket's segments that an earlier document holds."""
-    ids, begin, size, anchors = np.concatenate([_read_places(r["places"], r["n_segments"]) for r in rows], axis=1)
+    ids, begin, size, anchors = np.concatenate([_read_places(r["places"], 4, r["n_segments"]) for r in rows], axis=1)
     data = np.concatenate([np.frombuffer(_ZSTD.decompress(r["data"], r["n_bytes"]), np.uint8) for r in rows])
     at = np.cumsum(size, dtype=np.int64) - size
     order = np.lexsort((ids, anchors))
@@ -128,41 +169,63 @@ def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "begin", "end"])
 
 
-def repeated_runs(docs: DataFrame, length: int = 50, buckets: int | None = None) -> DataFrame:
-    """Byte ranges ``doc_id, begin, end`` covered by strings that also start in a document of smaller id.
-
-    Ranges of a document may overlap.  ``buckets`` is the number of groups in which segments are compared;
-    it should grow with the data and is the session's number of shuffle partitions unless given.
-    """
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _in_batches(pack: Callable, length: int, buckets: int) -> Callable:
+    """Apply ``pack`` to documents of ``doc_id, text`` and, if there, ``hashes``, many at a time."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            hashes = batch["hashes"] if "hashes" in batch.schema.names else [None] * batch.num_rows
+            for doc_id, text, known in zip(batch["doc_id"], batch["text"], hashes):
+                if known is not None and not known.is_valid:
+                    continue
                 data = _raw(text.as_py())
                 if len(data) >= length:
-                    waiting.append((doc_id.as_py(), data))
+                    waiting.append((doc_id.as_py(), data, None if known is None else known.values.to_numpy()))
                     held += len(data)
                 if held >= _BATCH_BYTES:
-                    yield from _pack(waiting, length, buckets)
+                    yield from pack(waiting, length, buckets)
                     waiting, held = [], 0
         if waiting:
-            yield from _pack(waiting, length, buckets)
+            yield from pack(waiting, length, buckets)
+
+    return packed
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _by_bucket(packed: DataFrame, buckets: int, compare: Callable[[list[dict]], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``compare`` to all rows of each bucket."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
         for row in (r for batch in batches for r in batch.to_pylist()):
             if rows and rows[-1]["bucket"] != row["bucket"]:
-                yield _repeats(rows, length)
+                yield compare(rows)
                 rows = []
             rows.append(row)
         if rows:
-            yield _repeats(rows, length)
+            yield compare(rows)
+
+    return packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(compared, schema)
+
+
+def repeated_runs(docs: DataFrame, length: int = 50, buckets: int | None = None) -> DataFrame:
+    """Byte ranges ``doc_id, begin, end`` covered by strings that also start in a document of smaller id.
+
+    Ranges of a document may overlap.  ``buckets`` is the number of groups in which segments are compared;
+    it should grow with the data and is four times the session's number of shuffle partitions unless given.
+    """
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = _texts(docs)
+    hashes = texts.filter("doc_id is not null").mapInArrow(_in_batches(_pack_hashes, length, buckets), HASHES)
+    shared = _by_bucket(hashes, buckets, _shared_hashes, SHARED).groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
+    # A left join, as the one that cuts the texts, so that both read one shuffle of them.
+    marked = texts.join(shared, "doc_id", "left")
+    packed = marked.mapInArrow(_in_batches(_pack, length, buckets), PACKED)
+    return _by_bucket(packed, buckets, lambda rows: _repeats(rows, length), RUNS)
+
 
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    packed = packed.mapInArrow(pack, PACKED)
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, RUNS)
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
 def _merged(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -200,5 +263,5 @@ def without_repeats(docs: DataFrame, length: int = 50, buckets: int | None = Non
     earlier than each other; a row with a null doc_id stays whole and is compared with nothing.
     """
     runs = repeated_runs(docs, length, buckets).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(runs, "doc_id", "left")
+    joined = _texts(docs).join(runs, "doc_id", "left")
     return joined.withColumn("cut", _cut()("text", "ranges")).select("doc_id", "cut.*")
