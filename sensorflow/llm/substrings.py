@@ -139,6 +139,19 @@ def _ranks(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
+def _earlier_twins(
+    data: bytes, ids: np.ndarray, at: np.ndarray, size: np.ndarray, among: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Segments that an earlier document holds as a whole, and the others, whose windows remain to be compared."""
+    first: dict[bytes, int] = {}
+    among = among[np.argsort(ids[among], kind="stable")]
+    twin = np.array([
+        first.setdefault(data[a : a + n], doc) < doc
+        for a, n, doc in zip(at[among].tolist(), size[among].tolist(), ids[among].tolist())
+    ], bool)
+    return among[twin], among[~twin]
+
+
 def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     """Stretches of a bucket's segments that an earlier document holds."""
     ids, begin, size, anchors = np.concatenate([_read_places(r["places"], 4, r["n_segments"]) for r in rows], axis=1)
@@ -148,7 +161,8 @@ def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     group = np.cumsum(np.diff(anchors[order], prepend=anchors[order[:1]]) != 0)
     least, most = (f.reduceat(ids[order], np.flatnonzero(np.diff(group, prepend=-1))) for f in (np.minimum, np.maximum))
     kept = order[(least != most)[group]]
-    found = [np.zeros((0, 3), np.int64)]
+    whole, kept = _earlier_twins(data.tobytes(), ids, at, size, kept)
+    found = [np.stack([ids[whole], begin[whole], begin[whole] + size[whole]], axis=1)]
     if len(kept):
         size, at, ids, begin = size[kept].astype(np.int64), at[kept], ids[kept], begin[kept]
         here = np.cumsum(size) - size
