@@ -135,3 +135,11 @@ def test_shared_passages(spark):
     assert {r.doc_id for r in rows} | {r.other_doc_id for r in rows} == {0, 2, 3}
     exact = next(r for r in rows if (r.doc_id, r.other_doc_id) == (2, 0))
     assert exact.length >= 65 and abs(exact.other_start - exact.start - 80) <= 3 and exact.similarity > 0.9
+
+
+def test_passages_behind_common_phrases(spark):
+    passage = prose(20, 60)
+    phrases = [prose(100 + i, 50) + passage[i % 9 * 5 : i % 9 * 5 + 20] + prose(200 + i, 50) for i in range(90)]
+    whole = [prose(i, 50) + passage + prose(i + 1, 50) for i in (90, 92)]
+    rows = passages.shared_passages(table(spark, map(" ".join, phrases[:45] + whole + phrases[45:]))).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in rows} == {(46, 45)}
