@@ -12,6 +12,8 @@ decide which rows are valid for their purpose.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,62 +28,87 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def with_parsed(records: DataFrame, alias: str = "_j") -> DataFrame:
-    """Add ``alias``: ``value`` parsed once as the only element of a JSON array.
+def with_columns_once(df: DataFrame, columns: dict[str, Column], at_once: int = 2) -> DataFrame:
+    """Add columns that are computed once per row, however often later filters use them.
+
+    They come out of a one-element ``explode``: Spark copies a plain column's
+    expression into every filter on it, but pushes none below a generator.
+    Each generator adds ``at_once`` columns, as its code is one method and the
+    JVM leaves very long methods uncompiled.
+    """
+    names = list(columns)
+    for first in range(0, len(names), at_once):
+        row = F.struct(*[columns[name].alias(name) for name in names[first:first + at_once]])
+        df = df.select("*", F.explode(F.array(row)).alias("_once")).select(*df.columns, "_once.*")
+    return df
+
+
+def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: a variant to read fields from when the text is exactly one JSON object, else null.
 
-    Inside brackets, anything behind the first value makes the text invalid or
-    a second element.  A bare ``NaN`` is not JSON.  The parse is placed in a
-    one-element ``explode``, as predicates on generated columns are not pushed
-    below the generator, so each message is parsed exactly once.
+    The parser ignores what follows the closing bracket of an array, so the
+    text is parsed as the first of two elements and counts only if the second
+    one, the text's own hash, is read back.  A bare ``NaN`` is not JSON.
     """
-    text = F.col("value").cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return records.select("*", F.explode(F.array(parsed)).alias(alias))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == mark
+    is_braced = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    found = F.when(F.is_valid_utf8(text) & is_braced & is_whole, F.col("_pair"))
+    return with_columns_once(with_columns_once(df, {"_pair": pair}), {name: found}).drop("_pair")
 
 
-def is_object_flag(value: Column, parsed: Column) -> Column:
-    """True when bytes are valid UTF-8 and hold exactly one JSON object; null for a tombstone."""
-    text = value.cast("string")
-    single = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(value.isNotNull(), F.coalesce(F.is_valid_utf8(text) & single & text.rlike(r"^\s*\{"), F.lit(False)))
+def with_message(records: DataFrame) -> DataFrame:
+    """Add ``_j``: the message in ``value``, null unless it is exactly one JSON object."""
+    return with_json_object(records, F.col("value").cast("string"), "_j")
 
 
-def field_text(parsed: Column, path: str) -> Column:
-    """A field of the message as text; null if it is absent or null."""
-    return F.try_variant_get(parsed, f"$[0].{path}", "string")
+def is_object() -> Column:
+    """Whether ``value`` holds exactly one JSON object (needs ``with_message``); null for a tombstone."""
+    return F.when(F.col("value").isNotNull(), F.col("_j").isNotNull())
 
 
-def has_object(parsed: Column, path: str) -> Column:
+def field_text(message: Column, path: str) -> Column:
+    """A field of a message from ``with_json_object`` as text; null if it is absent or null."""
+    return F.try_variant_get(message, f"$[0].{path}", "string")
+
+
+def field_kind(message: Column, path: str) -> Column:
+    """The type that a field was written in, such as BIGINT, STRING or OBJECT<...>; null if it is absent."""
+    return F.schema_of_variant(F.try_variant_get(message, f"$[0].{path}", "variant"))
+
+
+def has_object(message: Column, path: str) -> Column:
     """Whether a field holds an object, not a string that looks like one."""
-    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{path}", "variant"))
-    return F.coalesce(F.when(field_text(parsed, path).startswith("{"), kind.startswith("OBJECT")), F.lit(False))
+    return F.coalesce(field_kind(message, path).startswith("OBJECT"), F.lit(False))
 
 
-def integer_field(text: Column) -> Column:
-    """An integer literal or a digit string as BIGINT; anything else is null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+def integer_field(message: Column, path: str) -> Column:
+    """An integer literal or a string of digits as BIGINT; anything else, like 17.0, is null."""
+    kind, text = field_kind(message, path), field_text(message, path)
+    return F.when(kind == "BIGINT", F.try_variant_get(message, f"$[0].{path}", "bigint")).when(
+        (kind == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def decode_flat_readings(records: DataFrame) -> DataFrame:
     """Decode flat readings ``{"deviceId":..,"tmp":..,"ts":..}``.
 
     Adds: ``is_object``, ``has_msg`` (a ``msg`` object at the top level),
-    ``device_text`` (deviceId as written), ``deviceId`` (BIGINT), ``tmp_text``,
+    ``device_text`` (deviceId as written), ``deviceId`` (BIGINT),
     ``tmp_numeric`` (tmp parses as a number), ``tmp`` (DECIMAL(5,2) rounded
     half-up, null beyond 999.99), ``ts`` (BIGINT ms).  Field names are case-sensitive.
     """
-    return (
-        with_parsed(records)
-        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("has_msg", F.col("is_object") & has_object(F.col("_j"), "msg"))
-        .withColumn("device_text", F.when(F.col("is_object"), field_text(F.col("_j"), "deviceId")))
-        .withColumn("deviceId", integer_field(F.col("device_text")))
-        .withColumn("tmp_text", F.when(F.col("is_object"), field_text(F.col("_j"), "tmp")))
-        .withColumn("tmp_numeric", F.col("tmp_text").try_cast("decimal(38,18)").isNotNull())
-        .withColumn("tmp", F.col("tmp_text").try_cast(FLAT_READING_TMP))
-        .withColumn("ts", integer_field(F.when(F.col("is_object"), field_text(F.col("_j"), "ts"))))
-        .drop("_j")
-    )
+    message = F.col("_j")
+    tmp = field_text(message, "tmp")
+    return with_columns_once(with_message(records), {
+        "is_object": is_object(),
+        "has_msg": has_object(message, "msg"),
+        "device_text": field_text(message, "deviceId"),
+        "deviceId": integer_field(message, "deviceId"),
+        "tmp_numeric": tmp.try_cast("decimal(38,18)").isNotNull(),
+        "tmp": tmp.try_cast(FLAT_READING_TMP),
+        "ts": integer_field(message, "ts"),
+    }).drop("_j")
 
 
 def decode_envelope_readings(records: DataFrame) -> DataFrame:
@@ -89,50 +116,41 @@ def decode_envelope_readings(records: DataFrame) -> DataFrame:
 
     Adds: ``is_object``, ``has_msg`` (``msg`` is an object), ``deviceId``
     (BIGINT), ``tmp`` (DECIMAL(18,6), exact, no range limit), ``ts`` (BIGINT ms).
+    A field of a ``msg`` that is no object is absent.
     """
-    def inner(field: str) -> Column:
-        return F.when(F.col("has_msg"), field_text(F.col("_j"), f"msg.{field}"))
-
-    return (
-        with_parsed(records)
-        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("has_msg", F.col("is_object") & has_object(F.col("_j"), "msg"))
-        .withColumn("device_text", inner("deviceId"))
-        .withColumn("deviceId", integer_field(F.col("device_text")))
-        .withColumn("tmp_text", inner("tmp"))
-        .withColumn("tmp", F.col("tmp_text").try_cast(EXACT_TMP))
-        .withColumn("ts", integer_field(inner("ts")))
-        .drop("_j")
-    )
+    message = F.col("_j")
+    return with_columns_once(with_message(records), {
+        "is_object": is_object(),
+        "has_msg": has_object(message, "msg"),
+        "deviceId": integer_field(message, "msg.deviceId"),
+        "tmp": field_text(message, "msg.tmp").try_cast(EXACT_TMP),
+        "ts": integer_field(message, "msg.ts"),
+    }).drop("_j")
 
 
 def decode_any_reading(records: DataFrame) -> DataFrame:
     """Decode a reading in either shape: wrapped when ``msg`` is an object, else flat.
 
-    Adds ``deviceId`` (BIGINT), ``tmp`` (DECIMAL(5,2) rounded half-up, null
-    beyond 999.99) and ``ts`` (BIGINT ms).
+    Adds ``is_object``, ``deviceId`` (BIGINT), ``tmp`` (DECIMAL(5,2) rounded
+    half-up, null beyond 999.99) and ``ts`` (BIGINT ms).
     """
-    def pick(field: str) -> Column:
-        own = F.when(F.col("is_object"), field_text(F.col("_j"), field))
-        return F.when(F.col("_wrapped"), field_text(F.col("_j"), f"msg.{field}")).otherwise(own)
+    wrapped = with_columns_once(with_message(records), {
+        "is_object": is_object(), "_wrapped": has_object(F.col("_j"), "msg")})
+
+    def pick(read: Callable[[Column, str], Column], field: str) -> Column:
+        return F.when(F.col("_wrapped"), read(F.col("_j"), f"msg.{field}")).otherwise(read(F.col("_j"), field))
 
-    return (
-        with_parsed(records)
-        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("_wrapped", F.col("is_object") & has_object(F.col("_j"), "msg"))
-        .withColumn("deviceId", integer_field(pick("deviceId")))
-        .withColumn("tmp", pick("tmp").try_cast(FLAT_READING_TMP))
-        .withColumn("ts", integer_field(pick("ts")))
-        .drop("_j", "_wrapped")
-    )
+    return with_columns_once(wrapped, {
+        "deviceId": pick(integer_field, "deviceId"),
+        "tmp": pick(field_text, "tmp").try_cast(FLAT_READING_TMP),
+        "ts": pick(integer_field, "ts"),
+    }).drop("_j", "_wrapped")
 
 
 def decode_node_events(records: DataFrame) -> DataFrame:
     """Decode node events ``{"ts":..,"node":..}``: adds ``is_object``, ``ts`` (BIGINT) and ``node`` (text as sent)."""
-    return (
-        with_parsed(records)
-        .withColumn("is_object", is_object_flag(F.col("value"), F.col("_j")))
-        .withColumn("ts", integer_field(F.when(F.col("is_object"), field_text(F.col("_j"), "ts"))))
-        .withColumn("node", F.when(F.col("is_object"), field_text(F.col("_j"), "node")))
-        .drop("_j")
-    )
+    return with_columns_once(with_message(records), {
+        "is_object": is_object(),
+        "ts": integer_field(F.col("_j"), "ts"),
+        "node": field_text(F.col("_j"), "node"),
+    }).drop("_j")

@@ -36,22 +36,32 @@ def rounded_mean(total: str, cnt: str, scale: int) -> Column:
     )
 
 
+def in_calendar(millis: Column) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return millis.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def ntz_from_millis(millis: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP_NTZ wall-clock time in UTC, whatever the session zone."""
-    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch milliseconds as a TIMESTAMP_NTZ wall-clock time in UTC, whatever the session zone; null outside the calendar."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(in_calendar(millis), F.timestamp_add("MILLISECOND", millis, epoch))
 
 
 def instant_from_millis(millis: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP instant; null outside the years 1 to 9999."""
-    in_range = millis.between(-62_135_596_800_000, 253_402_300_799_999)
-    return F.when(in_range, F.timestamp_millis(millis))
+    return F.when(in_calendar(millis), F.timestamp_millis(millis))
 
 
 def floor_to(millis: Column, size_ms: int | Column) -> Column:
-    """Start of the half-open window of ``size_ms`` aligned to the epoch that holds ``millis``."""
-    return millis - F.pmod(millis, size_ms if isinstance(size_ms, Column) else F.lit(size_ms))
+    """Start of the half-open window of ``size_ms`` aligned to the epoch that holds ``millis``; null if no BIGINT."""
+    return F.try_subtract(millis, F.pmod(millis, size_ms if isinstance(size_ms, Column) else F.lit(size_ms)))
+
+
+def window_end(millis: Column, size_ms: int | Column) -> Column:
+    """End of the window that ``floor_to`` starts; null if no BIGINT."""
+    return F.try_add(floor_to(millis, size_ms), size_ms if isinstance(size_ms, Column) else F.lit(size_ms))
 
 
 def utc_day(millis: Column) -> Column:
-    """The UTC calendar day of epoch milliseconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+    """The UTC calendar day of epoch milliseconds, independent of the session zone; null outside the calendar."""
+    return F.when(in_calendar(millis), F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).try_cast("int")))

@@ -44,13 +44,14 @@ def interval_label(interval: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(interval, " ", "-"), "'", "")
 
 
-def validate_rules(rules: DataFrame, count_pattern: str = COUNT_TEXT) -> DataFrame:
+def validate_rules(rules: DataFrame, count_pattern: str = COUNT_TEXT, tem_type: str = "decimal(10,3)") -> DataFrame:
     """Check each rule row: ``rule_id, valid, reason, tem_value, lowest_cnt_value, window_seconds, t_range``.
 
     ``tem`` (trimmed) must be a decimal number, ``lowest_cnt`` (trimmed) match
     ``count_pattern`` (a non-negative integer by default) and ``interval`` read
     ``'<n>' UNIT`` with n a positive integer and UNIT SECOND, MINUTE or HOUR.
-    ``reason`` names the first failing field.
+    ``reason`` names the first failing field.  ``tem_type`` is the type of
+    ``tem_value``; a wider one keeps more decimals of the threshold.
     """
     tem = F.trim(F.col("tem"))
     low = F.trim(F.col("lowest_cnt"))
@@ -68,7 +69,7 @@ def validate_rules(rules: DataFrame, count_pattern: str = COUNT_TEXT) -> DataFra
         "rule_id",
         valid.alias("valid"),
         reason.alias("reason"),
-        F.when(valid, tem.try_cast("decimal(10,3)")).alias("tem_value"),
+        F.when(valid, tem.try_cast(tem_type)).alias("tem_value"),
         F.when(valid, low.try_cast("bigint")).alias("lowest_cnt_value"),
         F.when(valid, seconds).alias("window_seconds"),
         F.when(valid, interval_label(F.col("interval"))).alias("t_range"),
@@ -111,7 +112,7 @@ def threshold_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds:
     """``deviceId, cnt, ts, t_range``; ``ts`` is the window end as a time without zone."""
     size = window_seconds * 1000
     return alert_windows(readings, tem, lowest_cnt, window_seconds).select(
-        "deviceId", "cnt", ntz_from_millis(F.col("start_ms") + F.lit(size)).alias("ts"),
+        "deviceId", "cnt", ntz_from_millis(F.try_add(F.col("start_ms"), F.lit(size))).alias("ts"),
         F.lit(t_range).alias("t_range"),
     )
 
@@ -144,7 +145,7 @@ def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFra
         .agg(F.sum("_n").alias("cnt"))
         .where(F.col("cnt") >= F.col("min_cnt"))
         .select("rule_id", "deviceId", F.col("cnt").cast("long").alias("cnt"),
-                ntz_from_millis(F.col("_start") + F.col("size_ms")).alias("ts"), "t_range")
+                ntz_from_millis(F.try_add(F.col("_start"), F.col("size_ms"))).alias("ts"), "t_range")
     )
 
 
@@ -165,7 +166,7 @@ def alert_episodes(windows: DataFrame, window_seconds: int, windows_per_bucket:
     size = window_seconds * 1000
     bucket = F.floor(F.col("start_ms") / F.lit(size * windows_per_bucket))
     with_prev = previous_row(windows, ["deviceId"], "start_ms", bucket, carry=[])
-    is_start = F.coalesce(F.col("prev_start_ms") + F.lit(size) != F.col("start_ms"), F.lit(True))
+    is_start = F.coalesce(F.try_add(F.col("prev_start_ms"), F.lit(size)) != F.col("start_ms"), F.lit(True))
     marked = with_prev.withColumn("_first", F.when(is_start, F.col("start_ms"))).withColumn("_bucket", bucket)
 
     upto_here = Window.partitionBy("deviceId", "_bucket").orderBy("start_ms").rowsBetween(
@@ -185,7 +186,7 @@ def alert_episodes(windows: DataFrame, window_seconds: int, windows_per_bucket:
         .agg(F.max("start_ms").alias("_last"), F.count(F.lit(1)).alias("windows"),
              F.sum("cnt").alias("hot_readings"))
         .select("deviceId", ntz_from_millis(F.col("_episode")).alias("start"),
-                ntz_from_millis(F.col("_last") + F.lit(size)).alias("end"),
+                ntz_from_millis(F.try_add(F.col("_last"), F.lit(size))).alias("end"),
                 "windows", F.col("hot_readings").cast("long").alias("hot_readings"))
     )
 

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.decode import field_text
+from sensorflow.functions.decode import field_kind, field_text, with_json_object
 
 NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
-def accepted(status: Column, reply: Column) -> Column:
-    """Whether the webhook took a message: status 200 and a JSON object whose ``errcode`` is the number 0.
+def with_accepted(attempts: DataFrame) -> DataFrame:
+    """Add ``ok``: whether the webhook took the message of an attempt.
 
-    It can refuse a message with status 200, so the reply has to say so too.
+    It did when it answered with status 200 and a JSON object whose ``errcode``
+    is the number 0; it can refuse a message with status 200, so the reply has to say so too.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), reply, F.lit("]")))
-    single = F.try_variant_get(parsed, "$[1]", "variant").isNull() & reply.rlike(r"^\s*\{")
-    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0].errcode", "variant"))
-    number = kind.rlike(f"^({'|'.join(NUMBER_KINDS)})")
-    return F.coalesce(
-        (status == 200) & single & number & (field_text(parsed, "errcode").try_cast("double") == 0), F.lit(False))
+    read = with_json_object(attempts, F.col("reply"), "_reply")
+    number = field_kind(F.col("_reply"), "errcode").rlike(f"^({'|'.join(NUMBER_KINDS)})")
+    zero = field_text(F.col("_reply"), "errcode").try_cast("double") == 0
+    return read.withColumn("ok", F.coalesce((F.col("status") == 200) & number & zero, F.lit(False))).drop("_reply")
 
 
 def delivery_log(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def delivery_log(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     last_delivered_at``.  Log rows with equal ``attempt_id`` are one attempt.
     Keys that were never queued, sent or delivered stay in.
     """
-    sent = attempts.select("attempt_id", "alert_key", "sent_at", accepted(F.col("status"), F.col("reply")).alias("ok"))
+    sent = with_accepted(attempts).select("attempt_id", "alert_key", "sent_at", "ok")
     queued = outbox.select("alert_key", F.col("created_at").alias("queued_at"))
     both = queued.unionByName(sent.dropDuplicates(["attempt_id"]), allowMissingColumns=True)
     delivered_at = F.when(F.col("ok"), F.col("sent_at"))

@@ -64,6 +64,7 @@ def envelope_landing_reason() -> Column:
 
 
 READING_COLUMNS = ["partition", "offset", "deviceId", "tmp", "ts", "event_time"]
+REJECTED_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value", "reason"]
 
 
 def classify_flat(records: DataFrame) -> DataFrame:
@@ -96,9 +97,38 @@ def envelope_readings(records: DataFrame) -> DataFrame:
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected rows with their raw bytes and reason, for the quarantine table."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "key", "value", "reason"
-    )
+    return classified.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+
+
+def fail_on_rejected(classified: DataFrame) -> DataFrame:
+    """The kept rows; the job fails at a rejected message, naming its position and reason.
+
+    Tombstones are skipped.  A topic partition is read in offset order, so the
+    message named is the first bad one of its partition.  Use it where a bad message must stop a job
+    instead of going to quarantine.
+    """
+    position = F.format_string("message at %s/%d offset %d is rejected: %s", "topic", "partition", "offset", "reason")
+    return classified.where(
+        F.when(F.col("reason").isNull(), F.lit(True)).when(F.col("reason") == "tombstone", F.lit(False))
+        .otherwise(F.raise_error(position).cast("boolean")))
+
+
+def blocking_messages(classified: DataFrame) -> DataFrame:
+    """Where a job that fails on bad messages stops: ``topic, partition, offset, reason, waiting, bad``.
+
+    One row per topic partition with a rejected message other than a
+    tombstone: its first one, the distinct offsets behind it and the distinct
+    bad offsets.
+    """
+    place = ["topic", "partition"]
+    bad = F.col("reason").isNotNull() & (F.col("reason") != "tombstone")
+    once = classified.groupBy(*place, "offset").agg(F.max(F.when(bad, F.col("reason"))).alias("reason"))
+    first = once.where("reason IS NOT NULL").groupBy(*place).agg(
+        F.min(F.struct("offset", "reason")).alias("_first"), F.count(F.lit(1)).alias("bad"))
+    behind = once.join(first, place).where(F.col("offset") > F.col("_first.offset")).groupBy(*place).agg(
+        F.count(F.lit(1)).alias("_behind"))
+    return first.join(behind, place, "left").select(
+        *place, "_first.offset", "_first.reason", F.coalesce("_behind", F.lit(0)).alias("waiting"), "bad")
 
 
 def rejections_by_hour(rejected: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.numeric import floor_to, instant_from_millis, ntz_from_millis
+from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, window_end
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -38,7 +38,7 @@ def with_watermark_at_arrival(readings: DataFrame, delay_ms: int, bucket: str =
     )
     return (
         local.join(carried, "_bucket")
-        .withColumn("wm", F.greatest("_local_max", "_before") - F.lit(delay_ms))
+        .withColumn("wm", F.try_subtract(F.greatest("_local_max", "_before"), F.lit(delay_ms)))
         .drop("_bucket", "_local_max", "_before")
     )
 
@@ -53,7 +53,7 @@ def missed_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds: int
     ``landing.alert_readings``; cold ones move the watermark too.
     """
     size, least = window_seconds * 1000, max(int(lowest_cnt), 1)
-    end_ms = floor_to(F.col("ts"), size) + F.lit(size)
+    end_ms = window_end(F.col("ts"), size)
     hot = with_watermark_at_arrival(readings, delay_ms).where(F.col("tmp") >= F.lit(Decimal(str(tem))))
     counts = hot.groupBy("deviceId", end_ms.alias("_end")).agg(
         F.count(F.lit(1)).alias("cnt"),
@@ -71,9 +71,9 @@ def late_readings(readings: DataFrame, size_ms: int = 3000, delay_ms: int = 10)
     largest earlier event time was ahead of it.
     """
     marked = with_watermark_at_arrival(readings, delay_ms)
-    end_ms = floor_to(F.col("ts"), size_ms) + F.lit(size_ms)
+    end_ms = window_end(F.col("ts"), size_ms)
     return marked.where(end_ms <= F.col("wm")).select(
         "partition", "offset", F.col("deviceId").alias("id"), "ts",
         instant_from_millis(end_ms).alias("window_end"),
-        (F.col("wm") + F.lit(delay_ms) - F.col("ts")).alias("lateness_ms"),
+        F.try_subtract(F.try_add(F.col("wm"), F.lit(delay_ms)), F.col("ts")).alias("lateness_ms"),
     )

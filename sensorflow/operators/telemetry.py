@@ -3,7 +3,8 @@
 Means are exact: temperatures are summed as decimals and divided once, with a
 single half-up rounding to two places (see ``rounded_mean``).  All groupings
 are plain aggregations, so Spark combines partial sums map-side and a device
-sending a large share of the readings does not overload one task.
+sending a large share of the readings does not overload one task.  Times and
+differences that no BIGINT or calendar date holds are null; their rows stay.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def window_means(
     cols = [F.col(k).alias((key_alias or {}).get(k, k)) for k in keys]
     cols.append(instant_from_millis(F.col("_start")).alias("window_start"))
     if with_end:
-        cols.append(instant_from_millis(F.col("_start") + F.lit(size_ms)).alias("window_end"))
+        cols.append(instant_from_millis(F.try_add(F.col("_start"), F.lit(size_ms))).alias("window_end"))
     cols += [F.col("cnt"), rounded_mean("_total", "cnt", scale).alias("avgTemperature")]
     return grouped.select(*cols)
 
@@ -146,7 +147,7 @@ def hourly_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def with_delay(readings: DataFrame) -> DataFrame:
     """Adds ``delay_ms``: record time in ms minus the event time ``ts``."""
-    return readings.withColumn("delay_ms", F.unix_millis(F.col("timestamp")) - F.col("ts"))
+    return readings.withColumn("delay_ms", F.try_subtract(F.unix_millis(F.col("timestamp")), F.col("ts")))
 
 
 def delay_stats(readings: DataFrame) -> DataFrame:
@@ -181,6 +182,6 @@ def silent_devices(readings: DataFrame, allowed_ms: int) -> DataFrame:
     The gap runs from a device's largest ``ts`` to the largest of all devices.
     """
     last = readings.groupBy("deviceId").agg(F.max("ts").alias("_last"))
-    gaps = last.withColumn("gap_ms", last.select(F.max("_last")).scalar() - F.col("_last"))
+    gaps = last.withColumn("gap_ms", F.try_subtract(last.select(F.max("_last")).scalar(), F.col("_last")))
     return gaps.where(F.col("gap_ms") > allowed_ms).select(
         "deviceId", instant_from_millis(F.col("_last")).alias("last_event_time"), "gap_ms")

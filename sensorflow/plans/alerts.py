@@ -46,7 +46,8 @@ def rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rules the backfill runs: tem a decimal, lowest_cnt an integer, a valid interval."""
-    rules = al.validate_rules(read_table(spark, tables_dir, "alert_rules"), count_pattern=al.SIGNED_INTEGER_TEXT)
+    rules = al.validate_rules(read_table(spark, tables_dir, "alert_rules"), count_pattern=al.SIGNED_INTEGER_TEXT,
+                              tem_type="decimal(38,18)")
     return rules.where("valid")
 
 

@@ -10,7 +10,7 @@ from sensorflow.operators import landing, lateness, records as rec, telemetry as
 from sensorflow.operators.anomalies import device_profiles, flag_anomalies
 from sensorflow.operators.ordering import global_index
 from sensorflow.session import run_folder
-from sensorflow.sinks.files import read_dated, write_landing
+from sensorflow.sinks.files import read_landed, write_landing
 from sensorflow.sources.tables import read_all_records, read_table
 
 
@@ -31,9 +31,17 @@ def land(spark: SparkSession, tables_dir: str, table: str, folder: str | None =
     folder = folder or run_folder(spark, f"{table}_landing")
     classify = {"reading_records": landing.classify_flat, "envelope_records": landing.classify_envelope}[table]
     classified = classify(read_table(spark, tables_dir, table))
-    write_landing(classified, f"{folder}/readings", f"{folder}/quarantine")
+    write_landing(classified, folder)
     valid, rejected = classified.select(*landing.READING_COLUMNS), landing.quarantine(classified)
-    return read_dated(spark, f"{folder}/readings", valid.schema), read_dated(spark, f"{folder}/quarantine", rejected.schema)
+    return read_landed(spark, folder, "valid", valid.schema), read_landed(spark, folder, "rejected", rejected.schema)
+
+
+def blocking_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message at which a strict job stops in each partition of the readings topics, and what waits behind it."""
+    columns = ["topic", "partition", "offset", "reason"]
+    flat = landing.classify_flat(read_table(spark, tables_dir, "reading_records"))
+    wrapped = landing.classify_envelope(read_table(spark, tables_dir, "envelope_records"))
+    return landing.blocking_messages(flat.select(*columns).unionByName(wrapped.select(*columns)))
 
 
 def reading_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,15 +79,16 @@ def test_labelled_rows(spark):
 
 def test_landing_rerun_replaces_dates(spark, sf001, scratch):
     from sensorflow.operators.landing import classify_flat
-    from sensorflow.sinks.files import write_landing
+    from sensorflow.sinks.files import read_landed, write_landing
     from sensorflow.sources.tables import read_table
 
     classified = classify_flat(read_table(spark, sf001, "reading_records"))
-    write_landing(classified, f"{scratch}/valid", f"{scratch}/quarantine")
-    write_landing(classified, f"{scratch}/valid", f"{scratch}/quarantine")
-    valid = spark.read.parquet(f"{scratch}/valid")
-    assert valid.count() == classified.where("reason is null").count()
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == classified.where("reason is not null").count()
+    write_landing(classified, f"{scratch}/landed")
+    write_landing(classified, f"{scratch}/landed")
+    for outcome, reason in (("valid", "reason is null"), ("rejected", "reason is not null")):
+        wanted = classified.where(reason).select("partition", "offset")
+        landed = read_landed(spark, f"{scratch}/landed", outcome, wanted.schema)
+        assert landed.count() == wanted.count() and landed.exceptAll(wanted).isEmpty()
 
 
 def test_text_files_read_as_numbered_lines(spark, scratch):

@@ -1,5 +1,6 @@
 """Inputs that must be refused or kept exactly, and tables stored as folders.  All messages are made up."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.decode import decode_envelope_readings, decode_flat_readings
 from sensorflow.functions.numeric import instant_from_millis
+from sensorflow.operators import landing
 from sensorflow.operators.anomalies import device_profiles, flag_anomalies
-from sensorflow.plans import streams, telemetry
-from sensorflow.schemas import TOPIC_RECORD
+from sensorflow.plans import alerts, streams, telemetry
+from sensorflow.schemas import ALERT_RULE, TOPIC_RECORD
 from sensorflow.sources.text import read_lines, read_numbered_lines
 from sensorflow.streaming.runner import table_stream
 
@@ -23,12 +25,63 @@ def messages(spark, *texts):
 @pytest.mark.parametrize("text,is_object", [
     (GOOD, True), (f" {GOOD}\n", True), (f"{GOOD} xyz", False), (GOOD * 2, False), (f"{GOOD},{GOOD}", False),
     (f"{GOOD},null", False), (GOOD.replace('"', "'"), False), (f"[{GOOD}]", False), ("", False), ("null", False),
-    (GOOD.replace("45.10", "NaN"), False),
+    (GOOD.replace("45.10", "NaN"), False), (f"{GOOD}]", False), (f"{GOOD}]x", False), (f"{GOOD},1]x", False),
 ])
 def test_one_json_object(spark, text, is_object):
     assert decode_flat_readings(messages(spark, text)).first().is_object is is_object
 
 
+@pytest.mark.parametrize("written,ts", [
+    ("17", 17), ('"17"', 17), ("-17", -17), ("17.0", None), ("1e3", None), ("true", None), ('"17.0"', None),
+    ("9223372036854775807", 2**63 - 1), ("9223372036854775808", None),
+])
+def test_times_are_integers_or_digits(spark, written, ts):
+    assert decode_flat_readings(messages(spark, GOOD.replace("1714953600123", written))).first().ts == ts
+
+
+@pytest.fixture(scope="module")
+def extreme(spark, tmp_path_factory):
+    """Valid readings with times that no calendar, or no window end, can hold."""
+    folder = str(tmp_path_factory.mktemp("extreme"))
+    times = [1714953600123, 2 * 10**17, -2 * 10**17, 2**63 - 1, -(2**63)]
+    for name, wrap in (("reading_records", "%s"), ("envelope_records", '{"msg":%s}')):
+        rows = [(None, (wrap % GOOD.replace("1714953600123", str(ts))).encode(), name, 0, i,
+                 datetime(2024, 5, 6, 8, 0, i), 0) for i, ts in enumerate(times * 2)]
+        spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{folder}/{name}.parquet")
+    rule = [(1, "45.1004", "1", "'10' SECOND", False, []), (2, "45.10", "1", "'10' SECOND", False, [])]
+    spark.createDataFrame(rule, ALERT_RULE).write.parquet(f"{folder}/alert_rules.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,rows", [
+    (telemetry.reading_landing, 10), (telemetry.envelope_landing, 10), (telemetry.device_average_backfill, 5),
+    (telemetry.avg_state_merge, None), (telemetry.overall_window_average, 5), (telemetry.late_reading_report, None),
+    (telemetry.device_silence_report, None), (telemetry.ingest_delay_stats, 1), (telemetry.quarantine_report, 0),
+    (telemetry.device_window_stats, 5), (telemetry.device_daily_average, 5), (alerts.alert_episodes, None),
+    (alerts.missed_alerts, None), (alerts.alert_delivery_outbox, None), (telemetry.average_messages, 5),
+])
+def test_no_time_stops_a_job(spark, extreme, job, rows):
+    got = job(spark, extreme).collect()
+    assert rows is None or len(got) == rows
+
+
+def test_thresholds_are_not_rounded(spark, extreme):
+    assert {r.rule_id for r in alerts.threshold_alert_backfill(spark, extreme).collect()} == {2}
+
+
+def test_strict_decoding_names_the_first_bad_message(spark):
+    def records(*values):
+        return spark.createDataFrame([(v and v.encode(), "t", 3, i) for i, v in enumerate(values)],
+                                     "value binary, topic string, partition int, offset long").coalesce(1)
+
+    fine = landing.classify_flat(records(GOOD, None, GOOD))
+    assert landing.fail_on_rejected(fine).count() == 2 and landing.blocking_messages(fine).isEmpty()
+    broken = landing.classify_flat(records(GOOD, None, "{", GOOD, "{}", GOOD))
+    with pytest.raises(Exception, match="t/3 offset 2 is rejected: malformed"):
+        landing.fail_on_rejected(broken).collect()
+    assert [tuple(r) for r in landing.blocking_messages(broken).collect()] == [("t", 3, 2, "malformed", 3, 2)]
+
+
 def test_envelope_needs_an_object_and_keeps_digits(spark):
     inner = '{"deviceId":7,"tmp":123456789012.123456,"ts":1714953600123}'
     quoted = '{"msg":"{\\"deviceId\\":7}"}'
