@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm import contamination, jaccard, language, mixing, passages, sharding, substrings, tokens, vectors
+from sensorflow.llm import contamination, jaccard, language, licenses, mixing, passages, sharding, substrings, tokens, vectors
 from sensorflow.llm.storage import saved
 from sensorflow.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document says about licenses: phrases, and notices held almost whole."""
+    return licenses.license_scan(read_table(spark, tables_dir, "documents"))
