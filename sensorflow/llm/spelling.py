@@ -56,15 +56,21 @@ def _with_letter_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def meeting_words(counted: DataFrame, tile_words: int) -> DataFrame:
-    """Each word once for every tile pair it takes part in: ``word, n, block, low, high, tile``."""
+    """Each word once for every pair of tiles it takes part in.
+
+    ``cell`` names the pair of tiles and ``meeting`` the two sets of letters.
+    ``apart`` is the word's tile in a pair of different ones, else -1.
+    """
     blocked = saved(counted.mapInPandas(_with_letter_sets, "word string, n long, block string"), "letter_blocks")
     sizes = blocked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / tile_words).cast("int").alias("tiles"))
     large = sizes.where("tiles > 1")
     tile = F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int")
     tiled = blocked.join(large, "block", "left").fillna(1, ["tiles"]).withColumn("tile", tile)
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    low, high = F.least("tile", "_other"), F.greatest("tile", "_other")
     return tiled.select("word", "n", "block", "tile", other.alias("_other")).select(
-        "word", "n", "block", F.least("tile", "_other").alias("low"), F.greatest("tile", "_other").alias("high"), "tile")
+        F.xxhash64("block", low, high).alias("cell"), F.substring("block", 1, 1).cast("int").alias("meeting"),
+        F.when(low == high, -1).otherwise(F.col("tile")).alias("apart"), F.char_length("word").alias("length"), "word", "n")
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
@@ -114,12 +120,12 @@ def _codes(words: np.ndarray, width: int) -> np.ndarray:
     return words.astype(f"U{width}").view(np.uint32).reshape(len(words), width)
 
 
-def _pairs(words: np.ndarray, lengths: np.ndarray, block: np.ndarray, meeting: np.ndarray,
+def _pairs(words: np.ndarray, lengths: np.ndarray, cell: np.ndarray, meeting: np.ndarray,
            apart: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Indices of near words of the same block, each pair once; the words are sorted by length.
+    """Indices of near words of the same cell, each pair once; the words are sorted by length.
 
-    A pair that meets in several blocks counts in the first.  Words with
-    different ``apart`` are compared only with each other, those with -1 with all.
+    A pair that meets in several blocks counts in the first.  Words of a cell
+    with two tiles are only compared with those of the other tile.
     """
     runs = _steps(lengths)
     for a, left in enumerate(runs):
@@ -130,7 +136,7 @@ def _pairs(words: np.ndarray, lengths: np.ndarray, block: np.ndarray, meeting: n
             x, y = _codes(words[left[0]:left[1]], width), _codes(words[right[0]:right[1]], width)
             i, j = np.divmod(np.flatnonzero(squared_distances(letter_counts(x), letter_counts(y)) <= 2), len(y))
             gi, gj = i + left[0], j + right[0]
-            keep = (gi < gj) & (block[gi] == block[gj]) & ((apart[gi] < 0) | (apart[gi] != apart[gj]))
+            keep = (gi < gj) & (cell[gi] == cell[gj]) & ((apart[gi] < 0) | (apart[gi] != apart[gj]))
             i, j, gi, gj = i[keep], j[keep], gi[keep], gj[keep]
             gap = lengths[gj] - lengths[gi]
             step = STEP_POINTS // width + 1
@@ -140,41 +146,43 @@ def _pairs(words: np.ndarray, lengths: np.ndarray, block: np.ndarray, meeting: n
                 yield gi[part][near], gj[part][near]
 
 
-def _near_words(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """For each word that has near words in its block: their number, and the most frequent one."""
-    frame = frame.assign(length=frame["word"].str.len()).sort_values("length", kind="stable")
-    words, n = frame["word"].to_numpy(dtype=object), frame["n"].to_numpy()
-    block = pd.factorize(pd.MultiIndex.from_frame(frame[["block", "low", "high"]]))[0]
-    meeting = frame["block"].str[0].astype(int).to_numpy()
-    apart = np.where(frame["low"] == frame["high"], -1, frame["tile"])
-    found = [pair for pair in _pairs(words, frame["length"].to_numpy(), block, meeting, apart) if len(pair[0])]
+def _near_words(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """For each word that has near words in its cell: their number, and the most frequent one."""
+    order = np.argsort(rows["length"].to_numpy(), kind="stable")
+    words, n, lengths, cell, meeting, apart = (
+        rows[name].to_numpy()[order] for name in ("word", "n", "length", "cell", "meeting", "apart"))
+    found = [pair for pair in _pairs(words, lengths, cell, meeting, apart) if len(pair[0])]
     if not found:
         return
     i, j = np.concatenate([p[0] for p in found]), np.concatenate([p[1] for p in found])
-    one, other = np.concatenate([i, j]), np.concatenate([j, i])
-    near = pd.DataFrame({"word": words[one], "best_n": n[other], "best": words[other]})
-    near = near.sort_values(["best_n", "best"], ascending=[False, True]).groupby("word", sort=False)
-    near = near.first().assign(n_near=near.size()).reset_index()
-    yield near[["word", "n_near", "best_n", "best"]]
-
-
-def _blocks_of_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the words of each block; rows come sorted by ``block, low, high``.
-
-    Whole blocks are gathered until they make up a step, so that small ones share one product.
+    # Places in the order of preference: most frequent first, of equals the smallest word.
+    preferred = np.array(sorted(range(len(words)), key=lambda k: (-n[k], words[k])))
+    place = np.empty(len(words), dtype=np.int64)
+    place[preferred] = np.arange(len(words))
+    best = np.full(len(words), len(words))
+    np.minimum.at(best, i, place[j])
+    np.minimum.at(best, j, place[i])
+    count = np.bincount(i, minlength=len(words)) + np.bincount(j, minlength=len(words))
+    near = np.flatnonzero(count)
+    chosen = preferred[best[near]]
+    yield pd.DataFrame({"word": words[near], "n_near": count[near], "best_n": n[chosen], "best": words[chosen]})
+
+
+def _cells_of_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare the words of each cell; rows come sorted by ``cell``.
+
+    Whole cells are gathered until they make up a step, so that small ones share one product.
     """
-    key = ["block", "low", "high"]
     gathered: list[pd.DataFrame] = []
     for frame in frames:
-        codes = pd.factorize(pd.MultiIndex.from_frame(frame[key]))[0]
-        starts = np.nonzero(np.diff(codes, prepend=-1))[0]
-        if gathered and tuple(gathered[-1][key].iloc[-1]) == tuple(frame[key].iloc[0]):
-            starts = starts[1:]
-        last = 0
+        cell = frame["cell"].to_numpy()
+        before = gathered[-1]["cell"].iloc[-1] if gathered else ~cell[0]
+        starts = np.flatnonzero(cell != np.concatenate([[before], cell[:-1]]))
+        last, waiting = 0, sum(map(len, gathered))
         for start in starts.tolist():
-            if start - last + sum(map(len, gathered)) >= STEP_WORDS:
+            if waiting + start - last >= STEP_WORDS:
                 yield from _near_words(pd.concat([*gathered, frame.iloc[last:start]]))
-                gathered, last = [], start
+                gathered, last, waiting = [], start, 0
         gathered.append(frame.iloc[last:])
     if gathered:
         yield from _near_words(pd.concat(gathered))
@@ -185,10 +193,9 @@ def near_words(counted: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
 
     ``n_near`` counts them, and ``best`` is the one of largest ``n``, of equals the smallest.
     """
-    meeting = meeting_words(counted, tile_words)
-    sorted_blocks = meeting.repartition("block", "low", "high").sortWithinPartitions("block", "low", "high")
+    cells = meeting_words(counted, tile_words).repartition("cell").sortWithinPartitions("cell")
     top = F.min(F.struct((-F.col("best_n")).alias("less"), "best"))
-    return sorted_blocks.mapInPandas(_blocks_of_partition, NEAR).groupBy("word").agg(
+    return cells.mapInPandas(_cells_of_partition, NEAR).groupBy("word").agg(
         F.sum("n_near").alias("n_near"), top.alias("_top")).select(
         "word", "n_near", "_top.best", (-F.col("_top.less")).alias("best_n"))
 
