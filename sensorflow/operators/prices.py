@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators.ordering import previous_row
+from sensorflow.schemas import PRICE_UPDATE
+from sensorflow.sinks.keyed import bucket_of, keyed_batches, read_keyed
 
 STORED = ["id", "num", "price", "seq"]
 
@@ -25,13 +29,6 @@ def latest_per_id(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one delivered batch into the keyed table; the latest change per id wins."""
-    incoming = batch.select(*STORED)
-    merged = incoming if table is None else table.select(*STORED).unionByName(incoming)
-    return latest_per_id(merged)
-
-
 def rejected_updates(updates: DataFrame) -> DataFrame:
     """Rows that cannot be applied (null id), for quarantine."""
     return updates.where(F.col("id").isNull()).withColumn("reason", F.lit("null id"))
@@ -58,46 +55,21 @@ def change_log(updates: DataFrame, rows_per_bucket: int = 250_000) -> DataFrame:
     )
 
 
-def apply_deliveries(deliveries: DataFrame, delivery_col: str = "delivery") -> DataFrame:
-    """The keyed table after applying delivered batches in ``delivery_col`` order.
-
-    Because the latest-change merge is order-free and idempotent, applying the
-    batches one after another equals one merge of all delivered rows, which
-    runs as a single aggregation however many deliveries there are.
-    """
-    return latest_per_id(deliveries.drop(delivery_col))
-
-
-def upsert_batches(table_path: str, quarantine_path: str | None = None):
-    """A ``foreachBatch`` function merging each delivered batch into a keyed Parquet table.
+def upsert_batches(table_path: str, quarantine_path: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each delivered batch into the keyed price table at ``table_path``.
 
-    The table is kept as numbered snapshots ``<table_path>/v=<batch id>``;
-    each batch reads the newest snapshot, merges, and writes the next one, so
-    a retried batch rewrites the same snapshot and changes nothing.  Rows with
-    a null id go to ``quarantine_path``.
+    The latest change of each id wins, whatever the order of the batches.  Rows
+    with a null id go to ``quarantine_path``.
     """
+    merge = keyed_batches(table_path, bucket_of("id", buckets), latest_per_id)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        current = _latest_snapshot(spark, table_path, before=epoch_id)
-        merged = apply_batch(current, batch)
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={epoch_id}")
-        if quarantine_path:
-            rejected_updates(batch).write.mode("overwrite").parquet(f"{quarantine_path}/v={epoch_id}")
+        rejected_updates(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={epoch_id}")
+        merge(batch.where(F.col("id").isNotNull()).select(*STORED), epoch_id)
 
     return write
 
 
-def _latest_snapshot(spark, table_path: str, before: int) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [
-        int(st.getPath().getName()[2:]) for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=") and int(st.getPath().getName()[2:]) < before
-    ]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path}/v={max(versions)}")
+def price_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored rows ``id, num, price, seq`` of the price table."""
+    return read_keyed(spark, table_path, spark.createDataFrame([], PRICE_UPDATE).select(*STORED))

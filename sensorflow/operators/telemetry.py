@@ -78,6 +78,11 @@ def merge_states(states: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def add_states(states: DataFrame, keys: list[str]) -> DataFrame:
+    """One ``(total, cnt)`` state per ``keys``: the sum of all their states."""
+    return states.groupBy(*keys).agg(F.sum("total").cast(STATE_TOTAL).alias("total"), F.sum("cnt").alias("cnt"))
+
+
 def daily_means_from_hourly_states(readings: DataFrame) -> DataFrame:
     """``id, day, total, cnt, avgTemperature``: hourly states per device merged into UTC days."""
     hourly = mean_states(readings, ["deviceId"], HOUR, 6)

@@ -8,18 +8,25 @@ session's checkpoint root, and returns those rows.  On a cluster the same
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.schemas import TEXT_LINE, TOPIC_RECORD
+from sensorflow.functions.numeric import rounded_mean
+from sensorflow.operators import landing, prices
+from sensorflow.schemas import DAILY_STATE, PRICE_UPDATE, STATE_TOTAL, TEXT_LINE, TOPIC_RECORD
 from sensorflow.session import run_folder
 from sensorflow.sinks.console import print_rows
+from sensorflow.sinks.keyed import bucket_of, keyed_batches, read_keyed
 from sensorflow.sources.tables import RECORD_TABLES
 from sensorflow.streaming import jobs
 from sensorflow.streaming.archive import archive_batches, read_archive
 from sensorflow.streaming.runner import run_available, table_stream
+from sensorflow.streaming.stateful import node_count_timer_stream, token_totals_stream
 
 
 def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,6 +79,19 @@ def running_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_running_word_count(spark, source, run_folder(spark, "running_word_count_job"))
 
 
+def run_token_totals(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Run the per-token totals over ``source`` with checkpoints in ``folder``; returns all rows emitted so far."""
+    run_available(token_totals_stream(source), f"{folder}/checkpoint", "update",
+                  sink=jobs.parquet_batches(f"{folder}/totals"), query_name="token_totals")
+    return spark.read.parquet(f"{folder}/totals").select("word", "cnt")
+
+
+def token_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines streamed into one row per token with its running total, as a console shows every change."""
+    source = table_stream(spark, tables_dir, "text_lines", TEXT_LINE)
+    return run_token_totals(spark, source, run_folder(spark, "token_totals_job"))
+
+
 def bounded_stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A line file read as a stream that ends once consumed; prints and returns the totals."""
     source = table_stream(spark, tables_dir, "text_lines", TEXT_LINE)
@@ -92,6 +112,70 @@ def updating_device_average_job(spark: SparkSession, tables_dir: str) -> DataFra
         "id", "window_start", "window_end", "avgTemperature", "cnt")
 
 
+def run_latest_temperatures(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Keep each device's current temperature over ``source`` in a keyed table in ``folder``; returns the table."""
+    valid = landing.classify_flat(source).where(F.col("reason").isNull() & F.col("tmp").isNotNull())
+    readings = valid.select("deviceId", "tmp", "ts", "timestamp", "partition", "offset")
+    table = f"{folder}/latest"
+    run_available(readings, f"{folder}/checkpoint", "append", query_name="latest_temperature",
+                  sink=keyed_batches(table, bucket_of("deviceId", 64), jobs.latest_temperatures))
+    return read_keyed(spark, table, readings).select("deviceId", "tmp", "ts", F.col("timestamp").alias("record_time"))
+
+
+def latest_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat readings streamed into a table with every device's current temperature."""
+    source = table_stream(spark, tables_dir, "reading_records", TOPIC_RECORD)
+    return run_latest_temperatures(spark, source, run_folder(spark, "latest_temperature_job"))
+
+
+def run_daily_means(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Add the wrapped readings of ``source`` to the table of daily mean states in ``folder``; returns all daily means."""
+    table = f"{folder}/daily_means"
+    run_available(landing.envelope_readings(source), f"{folder}/checkpoint", "append", query_name="daily_means",
+                  sink=jobs.daily_mean_batches(table))
+    states = read_keyed(spark, table, spark.createDataFrame([], DAILY_STATE))
+    return states.select("*", rounded_mean("total", "cnt", 6).alias("avgTemperature"))
+
+
+def daily_mean_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrapped readings streamed into a table of daily means per device that is updated, not recomputed."""
+    source = table_stream(spark, tables_dir, "envelope_records", TOPIC_RECORD)
+    return run_daily_means(spark, source, run_folder(spark, "daily_mean_table_job"))
+
+
+def run_price_upsert(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Apply the price updates of ``source`` to the keyed table in ``folder``; returns the table."""
+    run_available(source, f"{folder}/checkpoint", "append", query_name="price_upsert",
+                  sink=prices.upsert_batches(f"{folder}/prices", f"{folder}/quarantine"))
+    return prices.price_table(spark, f"{folder}/prices")
+
+
+def price_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price updates streamed into the keyed price table; updates without an id go to quarantine."""
+    source = table_stream(spark, tables_dir, "price_updates", PRICE_UPDATE)
+    return run_price_upsert(spark, source, run_folder(spark, "price_upsert_job"))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``id, window_start, window_end, cnt, total``: device windows that a stopped average job still holds.
+
+    They are read from the job's checkpoint, which stays as it is.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        F.col("key.deviceId").alias("id"), F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"), F.col("value.count").alias("cnt"),
+        F.col("value.sum").cast(STATE_TOTAL).alias("total"),
+    ).where("cnt > 0")
+
+
+def open_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device windows that the average job holds open after reading the wrapped readings."""
+    folder = run_folder(spark, "open_window_report")
+    run_device_average(spark, table_stream(spark, tables_dir, "envelope_records", TOPIC_RECORD), folder)
+    return open_windows(spark, f"{folder}/checkpoint")
+
+
 def reading_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat readings stream with deliveries repeated within 10 minutes of record time removed."""
     folder = run_folder(spark, "reading_dedup_stream")
@@ -111,15 +195,21 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_fan_out(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
     """Means per device and 3 s window over ``source``, sent to both sinks whenever a batch changes them.
 
-    Windows never close, so one that is spread over several batches is averaged
-    over all its readings, however late they come.
+    A window that is spread over several batches is averaged over all its
+    readings, however late they come.  The raw records are written beside the means.
     """
     sinks = {
         "console": jobs.parquet_batches(f"{folder}/sinks", label="console"),
         "topic": jobs.parquet_batches(f"{folder}/topic_sink", label="topic"),
     }
-    means = jobs.device_average_stream(source, delay=None).select("id", "window_start", "avgTemperature")
-    run_available(means, f"{folder}/checkpoint", "update", sink=jobs.fan_out(sinks), query_name="stream_fan_out")
+    tap = jobs.parquet_batches(f"{folder}/raw")
+    average = jobs.window_mean_batches(f"{folder}/window_means", jobs.fan_out(sinks, f"{folder}/sent"))
+
+    def write(records: DataFrame, epoch_id: int) -> None:
+        tap(records, epoch_id)
+        average(landing.envelope_readings(records), epoch_id)
+
+    run_available(source, f"{folder}/checkpoint", "append", sink=write, query_name="stream_fan_out")
     received = spark.read.parquet(f"{folder}/sinks").unionByName(spark.read.parquet(f"{folder}/topic_sink"))
     return latest_updates(received, ["sink", "id", "window_start"])
 
@@ -133,15 +223,27 @@ def run_node_count(spark: SparkSession, source: DataFrame, folder: str, window_s
     are dropped in the sink.  Returns ``ts, window_start, nodenum, groupnum``.
     With ``timeout_s`` it raises if the windows are still open after that time.
     """
-    import time
-
     beats = spark.readStream.format("rate").option("rowsPerSecond", heartbeat_rows_per_second).load()
     counts = jobs.node_count_stream(source, f"{window_seconds} seconds", heartbeat=beats)
+    write = jobs.parquet_batches(f"{folder}/counts")
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        batch.where(~F.col("beat")).drop("beat").write.mode("overwrite").parquet(
-            f"{folder}/counts/batch_id={epoch_id}")
+        write(batch.where(~F.col("beat")).drop("beat"), epoch_id)
+
+    return _run_windows(spark, counts, sink, folder, window_seconds, _watermark, timeout_s)
 
+
+def run_node_count_timers(spark: SparkSession, source: DataFrame, folder: str, window_seconds: int = 10,
+                          timeout_s: float | None = None) -> DataFrame:
+    """The same counts from windows that close by a timer, without a heartbeat."""
+    counts = node_count_timer_stream(source, window_seconds)
+    sink = jobs.parquet_batches(f"{folder}/counts")
+    return _run_windows(spark, counts, sink, folder, window_seconds, _batch_time, timeout_s)
+
+
+def _run_windows(spark: SparkSession, counts: DataFrame, sink: Callable[[DataFrame, int], None], folder: str,
+                 window_seconds: int, clock: Callable[[dict], float], timeout_s: float | None) -> DataFrame:
+    """Run a count of processing-time windows until ``clock`` has passed the end of the last one with data."""
     query = (
         counts.writeStream.outputMode("append").foreachBatch(sink)
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(processingTime="1 second").start()
@@ -155,8 +257,7 @@ def run_node_count(spark: SparkSession, source: DataFrame, folder: str, window_s
             for progress in query.recentProgress:
                 if _file_rows(progress) > 0:
                     last_data = max(last_data or 0.0, _batch_time(progress))
-            # Done once the watermark has passed the end of the window holding the last data row.
-            if last_data is not None and _watermark(query.lastProgress) > last_data + window_seconds:
+            if last_data is not None and clock(query.lastProgress) > last_data + window_seconds:
                 break
             time.sleep(0.5)
     finally:
@@ -172,8 +273,6 @@ def _file_rows(progress) -> int:
 
 
 def _iso_seconds(text: str | None) -> float:
-    from datetime import datetime
-
     if not text:
         return 0.0
     return datetime.fromisoformat(text.replace("Z", "+00:00")).timestamp()
@@ -192,7 +291,7 @@ def _watermark(progress) -> float:
 def node_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node events streamed into non-null counts per payload ts and 10 s processing-time window."""
     source = table_stream(spark, tables_dir, "node_records", TOPIC_RECORD)
-    return run_node_count(spark, source, run_folder(spark, "node_count_job"))
+    return run_node_count_timers(spark, source, run_folder(spark, "node_count_job"))
 
 
 def node_count_heartbeat(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     BooleanType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -108,6 +109,16 @@ EXACT_TMP = DecimalType(18, 6)
 MEAN = DecimalType(18, 2)
 STATE_TOTAL = DecimalType(28, 6)
 
+# Mergeable mean state per device and UTC day.
+DAILY_STATE = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("day", DateType()),
+        StructField("total", STATE_TOTAL),
+        StructField("cnt", LongType()),
+    ]
+)
+
 ALERT_SINK = StructType(
     [
         StructField("deviceId", StringType()),

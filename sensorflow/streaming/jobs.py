@@ -16,22 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.encode import alert_value, average_message
-from sensorflow.functions.numeric import ntz_from_millis, rounded_mean, widened
+from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, rounded_mean, utc_day, widened
 from sensorflow.operators import landing
+from sensorflow.operators.telemetry import DAY, HOUR, add_states, mean_states
 from sensorflow.operators.text import tokens
+from sensorflow.sinks.keyed import keyed_batches
 
 
-def device_average_stream(records: DataFrame, window: str = "3 seconds",
-                          delay: str | None = "10 milliseconds") -> DataFrame:
+def device_average_stream(records: DataFrame, window: str = "3 seconds", delay: str = "10 milliseconds") -> DataFrame:
     """Mean temperature per device and event-time window of wrapped readings, one row per closed window.
 
     Returns ``id, window_start, window_end, cnt, avgTemperature, websocketId, content``.
-    Rows arriving after the watermark passed their window are dropped.  Without
-    ``delay`` there is no watermark: no row is late, and all windows stay in the state.
+    Rows arriving after the watermark passed their window are dropped.
     """
     readings = landing.envelope_readings(records)
     means = (
-        (readings.withWatermark("event_time", delay) if delay else readings)
+        readings.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", window), F.col("deviceId"))
         .agg(F.sum(widened("tmp", 6)).alias("_total"), F.count("tmp").alias("cnt"))
     )
@@ -136,24 +136,74 @@ def node_count_stream(records: DataFrame, window: str = "10 seconds", heartbeat:
     )
 
 
-def fan_out(sinks: dict[str, Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
+def fan_out(sinks: dict[str, Callable[[DataFrame, int], None]], record: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that computes a batch once and hands it to every sink.
 
     The batch is persisted before the first sink and released after the last,
-    so each sink receives the same rows without recomputing the plan.
+    so each sink receives the same rows without recomputing the plan.  The
+    folder ``record`` notes which sink has taken which batch; when a batch is run
+    again after a failure, only the sinks that lack it get it.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
-            for sink in sinks.values():
-                sink(batch, epoch_id)
+            for name, sink in sinks.items():
+                note = spark._jvm.org.apache.hadoop.fs.Path(f"{record}/{name}/{epoch_id}")
+                files = note.getFileSystem(spark._jsc.hadoopConfiguration())
+                if not files.exists(note):
+                    sink(batch, epoch_id)
+                    files.create(note).close()
         finally:
             batch.unpersist()
 
     return write
 
 
+def window_mean_batches(path: str, send: Callable[[DataFrame, int], None], size_ms: int = 3000) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps mean states of device windows in a table and sends the changed means.
+
+    The stream holds no state, so windows need not close: a reading that comes
+    late changes only its own hour of the table.  Sends ``id, window_start, avgTemperature``.
+    """
+    keys = ["id", "start_ms"]
+    add = keyed_batches(path, F.floor(F.col("start_ms") / F.lit(HOUR)), lambda states: add_states(states, keys))
+
+    def write(readings: DataFrame, epoch_id: int) -> None:
+        states = mean_states(readings, ["deviceId"], size_ms, 6).withColumnsRenamed(
+            {"deviceId": "id", "bucket_start": "start_ms"}).persist()
+        try:
+            changed = add(states, epoch_id).join(states.select(*keys), keys, "left_semi")
+            send(changed.select("id", instant_from_millis(F.col("start_ms")).alias("window_start"),
+                                rounded_mean("total", "cnt", 6).alias("avgTemperature")), epoch_id)
+        finally:
+            states.unpersist()
+
+    return write
+
+
+def daily_mean_batches(path: str) -> Callable[[DataFrame, int], DataFrame]:
+    """A ``foreachBatch`` function that adds readings to a table of mean states per device and UTC day.
+
+    New and late readings change only the days that they belong to.
+    """
+    add = keyed_batches(path, F.col("day"), lambda states: add_states(states, ["id", "day"]))
+
+    def write(readings: DataFrame, epoch_id: int) -> DataFrame:
+        dated = readings.select(F.col("deviceId").alias("id"), utc_day(F.col("ts")).alias("day"), "ts", "tmp")
+        return add(add_states(mean_states(dated, ["id", "day"], DAY, 6), ["id", "day"]), epoch_id)
+
+    return write
+
+
+def latest_temperatures(readings: DataFrame) -> DataFrame:
+    """The reading with the largest ``ts`` of each device; of several the one that arrived last."""
+    row = F.struct("tmp", "ts", "timestamp", "partition", "offset")
+    last = readings.groupBy("deviceId").agg(F.max_by(row, F.struct("ts", "timestamp", "partition", "offset")).alias("_r"))
+    return last.select("deviceId", "_r.*")
+
+
 def parquet_batches(path: str, label: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each batch to ``<path>/batch_id=<id>``.
 
