@@ -117,6 +117,28 @@ def threshold_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds:
     )
 
 
+def alert_choices(readings: DataFrame, thresholds: range, counts: range, window_seconds: int) -> DataFrame:
+    """``tem, lowest_cnt, alerts, devices``: what each choice of threshold and minimum count would raise.
+
+    Each device window is counted once per whole degree it reaches, and the
+    totals of windows and devices are taken from those counts.
+    """
+    size = window_seconds * 1000
+    lowest, highest = thresholds[0], thresholds[-1]
+    degree = F.least(F.floor("tmp").cast("int"), F.lit(highest))
+    hot = readings.where(F.col("tmp") >= lowest).groupBy(
+        "deviceId", floor_to(F.col("ts"), size).alias("_start"), degree.alias("_degree")).agg(F.count(F.lit(1)).alias("_n"))
+    reached = hot.select("*", F.explode(F.sequence(F.lit(lowest), "_degree")).alias("tem")).groupBy(
+        "deviceId", "_start", "tem").agg(F.least(F.sum("_n"), F.lit(counts[-1])).cast("int").alias("_most"))
+    per_device = reached.groupBy("deviceId", "tem", "_most").agg(F.count(F.lit(1)).alias("_windows"))
+    chosen = per_device.select("deviceId", "tem", "_windows", F.explode(F.sequence(F.lit(counts[0]), "_most")).alias("lowest_cnt"))
+    raised = chosen.groupBy("deviceId", "tem", "lowest_cnt").agg(F.sum("_windows").alias("_windows")).groupBy(
+        "tem", "lowest_cnt").agg(F.sum("_windows").alias("alerts"), F.count(F.lit(1)).alias("devices"))
+    spark = readings.sparkSession
+    choices = spark.createDataFrame([(t, c) for t in thresholds for c in counts], "tem int, lowest_cnt int")
+    return choices.join(raised, ["tem", "lowest_cnt"], "left").fillna(0, ["alerts", "devices"])
+
+
 def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """``rule_id, deviceId, cnt, ts, t_range`` for every valid one of the checked ``rules``, in one scan of the readings.
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, window_end
+from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, rounded_mean, widened, window_end
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -63,6 +63,28 @@ def missed_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds: int
         "deviceId", "cnt", ntz_from_millis(F.col("_end")).alias("ts"), F.lit(t_range).alias("t_range"), "on_time_cnt")
 
 
+def with_lateness(readings: DataFrame, size_ms: int = 3000, delay_ms: int = 10) -> DataFrame:
+    """Add ``late``: whether a reading's window had closed when it arrived, as in ``late_readings``."""
+    marked = with_watermark_at_arrival(readings, delay_ms)
+    return marked.withColumn("late", F.coalesce(window_end(F.col("ts"), size_ms) <= F.col("wm"), F.lit(False))).drop("wm")
+
+
+def corrected_means(marked: DataFrame, size_ms: int = 3000) -> DataFrame:
+    """Window means that late readings change: ``id, window_end, avgTemperature, published, late_cnt``.
+
+    ``marked`` has readings with ``late``.  ``published`` is the mean of the
+    on-time readings, null if there is none; rows whose rounded means are equal are left out.
+    """
+    on_time = F.when(~F.col("late"), widened("tmp", 6))
+    sums = marked.groupBy(F.col("deviceId").alias("id"), window_end(F.col("ts"), size_ms).alias("_end")).agg(
+        F.sum(widened("tmp", 6)).alias("_total"), F.count("tmp").alias("_cnt"),
+        F.sum(on_time).alias("_sent_total"), F.count(on_time).alias("_sent_cnt"), F.count_if("late").alias("late_cnt"))
+    means = sums.where("late_cnt > 0").select(
+        "id", instant_from_millis(F.col("_end")).alias("window_end"), rounded_mean("_total", "_cnt", 6).alias("avgTemperature"),
+        rounded_mean("_sent_total", "_sent_cnt", 6).alias("published"), "late_cnt")
+    return means.where(~F.col("avgTemperature").eqNullSafe(F.col("published")))
+
+
 def late_readings(readings: DataFrame, size_ms: int = 3000, delay_ms: int = 10) -> DataFrame:
     """``partition, offset, id, ts, window_end, lateness_ms`` of readings whose window closed before they arrived.
 

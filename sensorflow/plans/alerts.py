@@ -131,6 +131,34 @@ def missed_alerts(spark: SparkSession, tables_dir: str, publish: Callable[[DataF
     return alerts
 
 
+def alert_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many alerts each threshold from 30 to 60 and minimum count from 1 to 10 would raise in 10 s windows."""
+    return al.alert_choices(_alert_readings(spark, tables_dir), range(30, 61), range(1, 11), 10)
+
+
+def resend_alerts(spark: SparkSession, tables_dir: str, send: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Queued alerts that the webhook has not accepted yet, each as the message to send.
+
+    They go to ``send``, such as a call of ``sinks.webhook.deliver_open``;
+    without it they are only written as a table under the session's checkpoint root.
+    """
+    waiting = deliveries.open_alerts(
+        read_table(spark, tables_dir, "alert_outbox"), read_table(spark, tables_dir, "delivery_attempts"))
+    folder = run_folder(spark, "resend_alerts")
+    waiting.write.parquet(folder)
+    messages = spark.read.schema(waiting.schema).parquet(folder)
+    if send is not None:
+        content = F.get_json_object("body", "$.text.content")
+        send(messages.select("alert_key", content.alias("body"), F.lit(True).alias("at_all"),
+                             F.array().cast("array<string>").alias("at_users")))
+    return messages
+
+
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long queued alerts took until their first delivery, per range and hour."""
+    return deliveries.delivery_delays(delivery_log(spark, tables_dir))
+
+
 def delivery_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every queued or sent alert, how often and when it was delivered."""
     return deliveries.delivery_log(

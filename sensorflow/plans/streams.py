@@ -112,6 +112,14 @@ def updating_device_average_job(spark: SparkSession, tables_dir: str) -> DataFra
         "id", "window_start", "window_end", "avgTemperature", "cnt")
 
 
+def run_late_split(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
+    """Store the wrapped readings of ``source`` in ``folder``, the late ones apart; returns all of them with ``late``."""
+    readings = landing.envelope_readings(source)
+    run_available(readings, f"{folder}/checkpoint", "append", sink=jobs.late_split_batches(folder), query_name="late_split")
+    return spark.read.parquet(f"{folder}/readings").select(
+        *readings.columns, F.col("late").cast("boolean").alias("late"))
+
+
 def run_latest_temperatures(spark: SparkSession, source: DataFrame, folder: str) -> DataFrame:
     """Keep each device's current temperature over ``source`` in a keyed table in ``folder``; returns the table."""
     valid = landing.classify_flat(source).where(F.col("reason").isNull() & F.col("tmp").isNotNull())

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.encode import average_message, json_text
+from sensorflow.functions.numeric import floor_to, instant_from_millis, rounded_mean, widened
 from sensorflow.operators import landing, lateness, records as rec, telemetry as tel
 from sensorflow.operators.anomalies import device_profiles, flag_anomalies
 from sensorflow.operators.ordering import global_index
+from sensorflow.plans.streams import run_archive
+from sensorflow.schemas import CONSUMER_POSITION, TOPIC_RECORD
 from sensorflow.session import run_folder
 from sensorflow.sinks.files import read_landed, write_landing
 from sensorflow.sources.tables import read_all_records, read_table
+from sensorflow.streaming.runner import table_stream
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +165,72 @@ def late_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_readings(valid, 3000, 10)
 
 
+def average_messages_of(means: DataFrame) -> DataFrame:
+    """Push messages ``key, value`` of means with the columns ``id`` and ``avgTemperature``."""
+    parts = means.select("id", "avgTemperature", *average_message(F.col("id"), F.col("avgTemperature")))
+    return parts.select(F.lit(None).cast("string").alias("key"), json_text(*map(F.col, parts.columns)).alias("value"))
+
+
+def _published(means: DataFrame, folder: str, publish: Callable[[DataFrame], None] | None) -> DataFrame:
+    """Store the means, then send their push messages to ``publish`` or, without it, to a table beside them."""
+    means.write.parquet(f"{folder}/means")
+    stored = means.sparkSession.read.schema(means.schema).parquet(f"{folder}/means")
+    messages = average_messages_of(stored)
+    if publish is None:
+        messages.write.parquet(f"{folder}/messages")
+    else:
+        publish(messages)
+    return stored
+
+
+def average_corrections(spark: SparkSession, tables_dir: str, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Device window means that late readings change, or that were never published, sent as push messages.
+
+    All readings are written once, the late ones to a part of their own.
+    """
+    folder = run_folder(spark, "average_corrections")
+    classified = landing.classify_envelope(read_table(spark, tables_dir, "envelope_records"))
+    valid = classified.where(F.col("reason").isNull()).select("timestamp", "partition", "offset", "deviceId", "ts", "tmp")
+    marked = lateness.with_lateness(valid)
+    marked.write.partitionBy("late").parquet(f"{folder}/readings")
+    readings = spark.read.schema(marked.schema).parquet(f"{folder}/readings")
+    return _published(lateness.corrected_means(readings), folder, publish)
+
+
+def catch_up_averages(records: DataFrame, positions: DataFrame, group_id: str, folder: str,
+                      publish: Callable[[DataFrame], None] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The 3 s device means that a consumer group still owes, and its positions after they were published.
+
+    ``records`` holds each archived record once.  A window is owed when it has a
+    reading at or past the group's position; its mean covers all its readings.
+    Returns ``id, window_start, cnt, unread_cnt, avgTemperature`` and rows for
+    the table of positions, which are written only after publishing.
+    """
+    place = ["topic", "partition"]
+    saved = rec.latest_positions(positions.where(F.col("group_id") == group_id)).select(*place, "position")
+    unread = F.col("offset") >= F.coalesce("position", F.lit(0))
+    classified = landing.classify_envelope(records).where(F.col("reason").isNull()).join(saved, place, "left")
+    windows = classified.groupBy(F.col("deviceId").alias("id"), floor_to(F.col("ts"), 3 * tel.SECOND).alias("_start")).agg(
+        F.sum(widened("tmp", 6)).alias("_total"), F.count("tmp").alias("cnt"), F.count_if(unread).alias("unread_cnt"))
+    owed = windows.where("unread_cnt > 0").select(
+        "id", instant_from_millis(F.col("_start")).alias("window_start"), "cnt", "unread_cnt",
+        rounded_mean("_total", "cnt", 6).alias("avgTemperature"))
+    stored = _published(owed, folder, publish)
+    ends = rec.end_offsets(records).join(saved, place, "left").select(
+        F.lit(group_id).alias("group_id"), *place, F.greatest("end_offset", "position").alias("offset"),
+        F.current_timestamp().alias("committed_at"))
+    ends.write.parquet(f"{folder}/positions")
+    return stored, records.sparkSession.read.schema(CONSUMER_POSITION).parquet(f"{folder}/positions")
+
+
+def average_catchup(spark: SparkSession, tables_dir: str, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Archive the wrapped readings topic, then publish the means that the group ``device-avg`` still owes."""
+    folder = run_folder(spark, "average_catchup")
+    records = run_archive(spark, table_stream(spark, tables_dir, "envelope_records", TOPIC_RECORD), f"{folder}/archive")
+    positions = read_table(spark, tables_dir, "consumer_positions")
+    return catch_up_averages(records, positions, "device-avg", folder, publish)[0]
+
+
 def reading_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct ``(deviceId, ts, tmp)`` over both topics, either shape, with ``sources``."""
     both = read_table(spark, tables_dir, "reading_records").unionByName(

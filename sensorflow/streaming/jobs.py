@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.encode import alert_value, average_message
-from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, rounded_mean, utc_day, widened
+from sensorflow.functions.numeric import instant_from_millis, ntz_from_millis, rounded_mean, utc_day, widened, window_end
 from sensorflow.operators import landing
 from sensorflow.operators.telemetry import DAY, HOUR, add_states, mean_states
 from sensorflow.operators.text import tokens
@@ -183,6 +183,32 @@ def window_mean_batches(path: str, send: Callable[[DataFrame, int], None], size_
     return write
 
 
+def late_split_batches(folder: str, size_ms: int = 3000, delay_ms: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores all readings and sets the late ones apart.
+
+    A reading is late when its window had ended ``delay_ms`` before the largest
+    event time of the batches before its own.  That time is kept per batch in
+    ``<folder>/newest``, so a batch that is run again is divided in the same way.
+    The readings go to ``<folder>/readings``, each once, with ``late`` as a folder level.
+    """
+
+    def write(readings: DataFrame, epoch_id: int) -> None:
+        spark = readings.sparkSession
+        times = "batch_id long, newest long"
+        # Makes the folder when the table is new; the row says that nothing came before.
+        spark.createDataFrame([(None,)], "newest long").write.mode("overwrite").parquet(f"{folder}/newest/batch_id=-1")
+        known = spark.read.schema(times).parquet(f"{folder}/newest").where(F.col("batch_id") < epoch_id)
+        newest = known.agg(F.max("newest")).first()[0]
+        late = F.lit(False) if newest is None else F.coalesce(
+            window_end(F.col("ts"), size_ms) <= F.lit(newest - delay_ms), F.lit(False))
+        readings.withColumn("late", late).write.mode("overwrite").partitionBy("late").parquet(
+            f"{folder}/readings/batch_id={epoch_id}")
+        latest = readings.agg(F.max("ts").alias("newest")).select(F.greatest("newest", F.lit(newest)).cast("long").alias("newest"))
+        latest.write.mode("overwrite").parquet(f"{folder}/newest/batch_id={epoch_id}")
+
+    return write
+
+
 def daily_mean_batches(path: str) -> Callable[[DataFrame, int], DataFrame]:
     """A ``foreachBatch`` function that adds readings to a table of mean states per device and UTC day.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 from pyspark.sql.types import StructType
 
 from sensorflow.sources.tables import table_path
@@ -72,21 +75,39 @@ def run_available(
         writer = writer.foreachBatch(sink)
     else:
         writer = writer.format(fmt).option("path", path)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    late = LateRows()
+    df.sparkSession.streams.addListener(late)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        dropped = late.dropped_by(query)
+    finally:
+        df.sparkSession.streams.removeListener(late)
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
-    dropped = rows_dropped_by_watermark(query)
     if dropped:
         log.warning("%s: %d rows dropped as late by the watermark", query_name or query.id, dropped)
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that stateful operators dropped as late, over all batches of each run."""
+
+    def __init__(self) -> None:
+        self._dropped: Counter[str] = Counter()
+        self._ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        self._dropped[str(progress.runId)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._ended[str(event.runId)].set()
+
+    def dropped_by(self, query: StreamingQuery, timeout_s: float = 30) -> int:
+        """The count of an ended query; waits for its last event, as events arrive behind the query."""
+        self._ended[str(query.runId)].wait(timeout_s)
+        return self._dropped[str(query.runId)]

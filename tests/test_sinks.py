@@ -28,14 +28,31 @@ def test_delivery_skips_delivered_keys(spark, sf001, scratch):
         name = payload["text"]["content"].replace("/", "_")[:150] + str(abs(hash(url)))
         with open(os.path.join(folder, name), "w") as f:
             json.dump({"url": url, "payload": payload}, f)
-
-    first = webhook.deliver_once(outbox, f"{scratch}/delivered", "https://chat.invalid/robot/send?access_token=x",
-                                 secret, fake_send)
-    n = outbox.select("alert_key").distinct().count()
-    assert first.count() == n and len(os.listdir(log)) >= n
-    again = webhook.deliver_once(outbox, f"{scratch}/delivered", "https://chat.invalid/robot/send?access_token=x",
-                                 secret, fake_send)
-    assert again.count() == 0
+        return 200, '{"errcode":0,"errmsg":"ok"}'
+
+    def run(send):
+        url = "https://chat.invalid/robot/send?access_token=x"
+        return webhook.deliver_open(outbox, f"{scratch}/delivered", url, secret, send, retries=0)
+
+    def half_refused(url, payload):
+        if "device 7 " in payload["text"]["content"]:
+            return 200, '{"errcode":310000}'
+        return fake_send(url, payload)
+
+    def broken(url, payload):
+        if "device 7 " in payload["text"]["content"]:
+            raise RuntimeError("this task fails")
+        return fake_send(url, payload)
+
+    keys = {r.alert_key for r in outbox.select("alert_key").distinct().collect()}
+    of_device_7 = {k for k in keys if k.startswith("7|")}
+    with pytest.raises(Exception, match="this task fails"):
+        run(broken)
+    sent = {r.alert_key for r in webhook.read_log(spark, f"{scratch}/delivered").collect()}
+    first = {r.alert_key for r in run(half_refused).collect()}
+    assert of_device_7 and first == keys - sent
+    assert {r.alert_key for r in run(fake_send).collect()} == of_device_7
+    assert run(fake_send).count() == 0
     sample = json.load(open(os.path.join(log, os.listdir(log)[0])))
     assert "timestamp=" in sample["url"] and "sign=" in sample["url"] and "test-secret" not in sample["url"]
 
@@ -58,10 +75,10 @@ def test_upserts_keep_newer_rows():
 
 
 def test_refusal_in_a_successful_answer():
-    webhook.check_reply(b'{"errcode":0,"errmsg":"ok"}')
-    webhook.check_reply(b"<html>")
-    with pytest.raises(RuntimeError):
-        webhook.check_reply(b'{"errcode":310000,"errmsg":"sign not match"}')
+    assert webhook.is_accepted(200, '{"errcode":0,"errmsg":"ok"}')
+    for status, reply in [(200, '{"errcode":310000,"errmsg":"sign not match"}'), (200, "<html>"), (200, "{}"), (200, "[0]"),
+                          (200, '{"errcode":"0"}'), (200, '{"errcode":false}'), (500, '{"errcode":0}'), (None, None)]:
+        assert not webhook.is_accepted(status, reply)
 
 
 def test_insert_by_position_casts(spark):
