@@ -118,13 +118,14 @@ class PieceEncoder(dict):
     WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
     # Tokenizers and Python disagree on whether these are white space; such texts are encoded whole.
     UNCLEAR = re.compile("[\x1c-\x1f\x85]")
-    MOST = 750_000
+    MOST = 400_000
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.older: dict[str, bytes] = {}
         # How byte-level vocabularies spell bytes: visible Latin-1 characters as they are, others from 256 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = [b for b in range(256) if b not in plain]
@@ -134,15 +135,18 @@ class PieceEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.older[piece] if piece in self.older else self._ids(piece)
+        return ids
+
+    def _ids(self, piece: str) -> bytes:
         word = self.WORD.fullmatch(piece)
         if word is None:
             ids = self._whole(piece)
         elif word[2]:
-            ids = self[word[1]] + (self[word[2]] if word[2] in self else self._whole(word[2]))
+            ids = self[word[1]] + self[word[2]]
         else:
             spelt = piece.encode().decode("latin-1").translate(self.spelling)
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelt)], "<u4").tobytes()
-        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -150,6 +154,8 @@ class PieceEncoder(dict):
         if self.UNCLEAR.search(text):
             return self._whole(text)
         if len(self) > self.MOST:
+            # Pieces that are used again soon come back from here, the others go at the next change.
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, self.PIECE.findall(text)))
 
