@@ -4,8 +4,7 @@ Every window of ``length`` bytes is compared with all others, though only those
 windows are sent where the least hash among their short substrings leads, which is the same for equal
 windows.  Neighbouring windows mostly share it and travel together as one segment.  The hashes alone
 are compared first, so that only segments whose hash several documents have are sent at all.  Where they
-meet, their windows are ordered by columns: rounds extend the compared prefix of all windows at once, until
-windows of equal rank have all bytes in common.
+meet, all windows are hashed and sorted once, and the bytes of those with equal hashes are compared.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ SHORT = 16
 HASHES = "bucket int, n_hashes long, places binary"
 SHARED = "doc_id long, hash long"
 PACKED = "bucket int, n_segments long, places binary, data binary, n_bytes long"
-RUNS = "doc_id long, begin long, end long"
+RUNS = "doc_id long, text_hash long, begin long, end long"
 _BATCH_BYTES = 16 << 20
 _ZSTD = pa.Codec("zstd", compression_level=3)
 
@@ -73,7 +72,7 @@ def _hash(anchors: np.ndarray) -> np.ndarray:
 
 def _pack_hashes(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The anchors' hashes of some documents, one row for each bucket they go to."""
-    found = [np.unique(segments(data, length)[2]) for _, data, _ in docs]
+    found = [np.unique(segments(data, length)[2]) for _, data, *_ in docs]
     ids = np.repeat(np.array([d[0] for d in docs], np.int64), [len(f) for f in found])
     anchors = np.concatenate(found)
     bucket = (anchors % np.uint64(buckets)).astype(np.int64)
@@ -107,8 +106,9 @@ def _shared_segments(data: np.ndarray, length: int, hashes: np.ndarray) -> tuple
 
 def _pack(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The segments of some documents that others may have, one row for each bucket they go to."""
-    found = [(doc_id, data, *_shared_segments(data, length, hashes)) for doc_id, data, hashes in docs]
+    found = [(doc_id, data, *_shared_segments(data, length, hashes)) for doc_id, data, hashes, _ in docs]
     ids = np.repeat([f[0] for f in found], [len(f[2]) for f in found]).astype(np.int64)
+    texts = np.repeat([d[3] for d in docs], [len(f[2]) for f in found]).astype(np.int64)
     shifts = np.cumsum([0, *(len(f[1]) for f in found)])
     begin, end, anchors = (np.concatenate([f[i] for f in found]) for i in (2, 3, 4))
     shift = np.repeat(shifts[:-1], [len(f[2]) for f in found])
@@ -120,7 +120,7 @@ def _pack(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBat
         mine = order[a:b]
         size = lengths[mine]
         at = np.repeat(begin[mine] + shift[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        places = _places(np.diff(ids[mine], prepend=0), begin[mine], size, _hash(anchors[mine]))
+        places = _places(np.diff(ids[mine], prepend=0), begin[mine], size, _hash(anchors[mine]), texts[mine])
         packed = _ZSTD.compress(data[at].tobytes(), asbytes=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array([int(bucket[mine[0]])], pa.int32()), pa.array([len(mine)], pa.int64()), pa.array([places]),
@@ -131,6 +131,23 @@ def _pack(docs: list[tuple], length: int, buckets: int) -> Iterator[pa.RecordBat
 
 def _ranks(data: np.ndarray, length: int) -> np.ndarray:
     """A number for each position, equal where the next ``length`` bytes are."""
+    hashes, reach = data.astype(np.uint64) + np.uint64(1), 1
+    while reach < length:
+        step = min(reach, length - reach)
+        hashes = mixed(hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:])
+        reach += step
+    _, first, rank = np.unique(hashes, return_index=True, return_inverse=True)
+    # Eight bytes at a time, the last ones overlapping, against the first window of the same hash.
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8").ravel()
+    here, there = np.arange(len(rank)), first[rank]
+    for at in [*range(0, length - 8, 8), length - 8]:
+        if (eight[here + at] != eight[there + at]).any():
+            return _ranks_by_doubling(data, length)
+    return rank
+
+
+def _ranks_by_doubling(data: np.ndarray, length: int) -> np.ndarray:
+    """The same without hashes, for the rare case that two different windows have the same one."""
     rank, reach = data.astype(np.int64), 1
     while reach < length:
         step = min(reach, length - reach)
@@ -154,7 +171,8 @@ def _earlier_twins(
 
 def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     """Stretches of a bucket's segments that an earlier document holds."""
-    ids, begin, size, anchors = np.concatenate([_read_places(r["places"], 4, r["n_segments"]) for r in rows], axis=1)
+    ids, begin, size, anchors, texts = np.concatenate(
+        [_read_places(r["places"], 5, r["n_segments"]) for r in rows], axis=1)
     data = np.concatenate([np.frombuffer(_ZSTD.decompress(r["data"], r["n_bytes"]), np.uint8) for r in rows])
     at = np.cumsum(size, dtype=np.int64) - size
     order = np.lexsort((ids, anchors))
@@ -162,9 +180,9 @@ def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
     least, most = (f.reduceat(ids[order], np.flatnonzero(np.diff(group, prepend=-1))) for f in (np.minimum, np.maximum))
     kept = order[(least != most)[group]]
     whole, kept = _earlier_twins(data.tobytes(), ids, at, size, kept)
-    found = [np.stack([ids[whole], begin[whole], begin[whole] + size[whole]], axis=1)]
+    found = [np.stack([ids[whole], texts[whole], begin[whole], begin[whole] + size[whole]], axis=1)]
     if len(kept):
-        size, at, ids, begin = size[kept].astype(np.int64), at[kept], ids[kept], begin[kept]
+        size, at, ids, begin, texts = size[kept].astype(np.int64), at[kept], ids[kept], begin[kept], texts[kept]
         here = np.cumsum(size) - size
         data = data[np.repeat(at - here, size) + np.arange(size.sum())]
         rank = _ranks(data, length)
@@ -178,9 +196,9 @@ def _repeats(rows: list[dict], length: int) -> pa.RecordBatch:
             breaks = np.flatnonzero((np.diff(again) != 1) | (np.diff(owner[again]) != 0))
             a, b = again[np.concatenate(([0], breaks + 1))], again[np.append(breaks, len(again) - 1)]
             position = begin[owner] + window - here[owner]
-            found.append(np.stack([ids[owner[a]], position[a], position[b] + length], axis=1))
+            found.append(np.stack([ids[owner[a]], texts[owner[a]], position[a], position[b] + length], axis=1))
     columns = np.concatenate(found).T
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "begin", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "text_hash", "begin", "end"])
 
 
 def _in_batches(pack: Callable, length: int, buckets: int) -> Callable:
@@ -190,12 +208,13 @@ def _in_batches(pack: Callable, length: int, buckets: int) -> Callable:
         waiting, held = [], 0
         for batch in batches:
             hashes = batch["hashes"] if "hashes" in batch.schema.names else [None] * batch.num_rows
-            for doc_id, text, known in zip(batch["doc_id"], batch["text"], hashes):
+            for doc_id, text, text_hash, known in zip(batch["doc_id"], batch["text"], batch["text_hash"], hashes):
                 if known is not None and not known.is_valid:
                     continue
                 data = _raw(text.as_py())
                 if len(data) >= length:
-                    waiting.append((doc_id.as_py(), data, None if known is None else known.values.to_numpy()))
+                    known = None if known is None else known.values.to_numpy()
+                    waiting.append((doc_id.as_py(), data, known, text_hash.as_py()))
                     held += len(data)
                 if held >= _BATCH_BYTES:
                     yield from pack(waiting, length, buckets)
@@ -223,7 +242,7 @@ def _by_bucket(packed: DataFrame, buckets: int, compare: Callable[[list[dict]],
 
 
 def repeated_runs(docs: DataFrame, length: int = 50, buckets: int | None = None) -> DataFrame:
-    """Byte ranges ``doc_id, begin, end`` covered by strings that also start in a document of smaller id.
+    """Byte ranges ``doc_id, text_hash, begin, end`` covered by strings that also start in a document of smaller id.
 
     Ranges of a document may overlap.  ``buckets`` is the number of groups in which segments are compared;
     it should grow with the data and is four times the session's number of shuffle partitions unless given.
@@ -239,7 +258,7 @@ def repeated_runs(docs: DataFrame, length: int = 50, buckets: int | None = None)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
 
 
 def _merged(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -276,6 +295,9 @@ def without_repeats(docs: DataFrame, length: int = 50, buckets: int | None = Non
     removed runs, and the remaining bytes.  A null text is empty.  Rows that share a doc_id don't count as
     earlier than each other; a row with a null doc_id stays whole and is compared with nothing.
     """
-    runs = repeated_runs(docs, length, buckets).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    joined = _texts(docs).join(runs, "doc_id", "left")
+    runs = repeated_runs(docs, length, buckets).groupBy("doc_id", F.col("text_hash").alias("_hash")).agg(
+        F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    # Joined by doc_id, as the texts are already divided by it; the hash tells texts with one doc_id apart.
+    joined = _texts(docs).join(runs.withColumnRenamed("doc_id", "_id"), (F.col("doc_id") == F.col("_id")) & (
+        F.col("text_hash") == F.col("_hash")), "left")
     return joined.withColumn("cut", _cut()("text", "ranges")).select("doc_id", "cut.*")
