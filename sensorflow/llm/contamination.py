@@ -24,6 +24,8 @@ WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _WORD_BYTES = bytes(b if WORD.match(bytes([b])) else 0x20 for b in range(256)).lower()
 
 HITS = "n_words long, n_hit long, items array<string>, clean_text string"
+HIT_NAMES = ["n_words", "n_hit", "items", "clean_text"]
+PART = "n_words long, edges array<int>, items array<string>"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -127,65 +129,91 @@ class ItemAutomaton:
                     state = self.link[state]
         return np.cumsum(change[:-1]) > 0, items
 
-    def check(self, text: str | None) -> tuple[int, int, list[str], str | None]:
-        """Words, contaminated words, items found, and the text without contaminated passages."""
+    def check(self, text: str | None) -> tuple[int, list[int], list[str]]:
+        """Words, the edges of runs of contaminated words (first word, word behind the last, ...), and items found."""
         found = words(text)
         ids = np.fromiter(map(self.ids.get, found, repeat(-1)), np.int64, len(found))
         hit, items = self.matches(ids)
-        if not items:
-            return len(found), 0, [], text
-        return len(found), int(hit.sum()), sorted(items), _without(text, hit)
+        return len(found), _edges(hit).tolist() if items else [], sorted(items)
+
+
+def _edges(hit: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
+
+
+def _united(text: str | None, found: list[tuple[int, list[int], list[str]]]) -> tuple[int, int, list[str], str | None]:
+    """What several automata found in one text: words, contaminated words, items, and the text without them."""
+    n_words = found[0][0]
+    hit = np.zeros(n_words, bool)
+    for _, edges, _ in found:
+        for first, after in zip(edges[::2], edges[1::2]):
+            hit[first:after] = True
+    items = sorted(set().union(*(items for _, _, items in found)))
+    return n_words, int(hit.sum()), items, _without(text, hit) if items else text
 
 
 def _without(text: str, hit: np.ndarray) -> str:
     """``text`` without the passages from the first to the last word of each contaminated run."""
     raw = text.encode("utf-8", "surrogatepass")
     spans = [m.span() for m in WORD.finditer(raw)]
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
     kept, at = [], 0
-    for first, after in edges.reshape(-1, 2):
+    for first, after in _edges(hit).reshape(-1, 2):
         kept.append(raw[at : spans[first][0]])
         at = spans[after - 1][1]
     return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
 def _checker(automaton: ItemAutomaton) -> Column:
+    """Hits of a text in one automaton that holds all items."""
+
     @F.pandas_udf(HITS)
     def check(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([automaton.check(t) for t in texts], columns=["n_words", "n_hit", "items", "clean_text"])
+        return pd.DataFrame([_united(t, [automaton.check(t)]) for t in texts], columns=HIT_NAMES)
+
+    return check.asNondeterministic()
+
+
+def _part_checker(automaton: ItemAutomaton) -> Column:
+    """What one of several automata finds in a text."""
+
+    @F.pandas_udf(PART)
+    def check(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([automaton.check(t) for t in texts], columns=["n_words", "edges", "items"])
 
     return check.asNondeterministic()
 
 
+def _uniter() -> Column:
+    """The hits of a text from what all automata found."""
+
+    @F.pandas_udf(HITS)
+    def unite(texts: pd.Series, parts: pd.Series) -> pd.DataFrame:
+        rows = [_united(t, [(p["n_words"], p["edges"], p["items"]) for p in found]) for t, found in zip(texts, parts)]
+        return pd.DataFrame(rows, columns=HIT_NAMES)
+
+    return unite
+
+
 def with_hits(docs: DataFrame, items: DataFrame, window: int = 10, words_per_automaton: int = 2_000_000) -> DataFrame:
     """Add ``hits``: ``n_words, n_hit, items`` (ids as text, sorted) and ``clean_text`` of each text.
 
     ``items`` has ``item_id, text``.  A window is ``window`` consecutive words of an item, or a shorter
-    item whole.  Items too many for one automaton are split over several, and every document is read
-    through each; ``n_hit`` is then the count after removing what earlier ones found.  Items without
-    words match nothing; a null document has no words.  A column called ``hits`` is replaced.
+    item whole.  Items too many for one automaton are split over several; each reads the original text,
+    and what they find is united.  Items without words match nothing; a null document has no words.  A
+    column called ``hits`` is replaced.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("item_id is not null")
     volume = items.agg(F.sum(F.octet_length("text") / 2)).first()[0] or 0
     blocks = max(1, math.ceil(volume / words_per_automaton))
-    checked = None
-    for block in range(blocks):
-        mine = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        check = _checker(ItemAutomaton(((r.item_id, r.text) for r in mine), window))
-        if checked is None:
-            checked = docs.withColumn("hits", check("text"))
-            continue
-        before = F.col("hits")
-        checked = checked.withColumn("__more", check("hits.clean_text")).withColumn(
-            "hits",
-            F.struct(
-                before["n_words"].alias("n_words"),
-                (before["n_hit"] + F.col("__more.n_hit")).alias("n_hit"),
-                F.array_sort(F.array_union(before["items"], F.col("__more.items"))).alias("items"),
-                F.col("__more.clean_text").alias("clean_text"),
-            ),
-        ).drop("__more")
-    return checked
+    if blocks == 1:
+        return docs.withColumn("hits", _checker(_automaton(items, window))("text"))
+    of_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    parts = [_part_checker(_automaton(items.filter(of_block == b), window))("text") for b in range(blocks)]
+    return docs.withColumn("hits", _uniter()("text", F.array(*parts)))
+
+
+def _automaton(items: DataFrame, window: int) -> ItemAutomaton:
+    return ItemAutomaton(((r.item_id, r.text) for r in items.collect()), window)
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.0) -> DataFrame:

@@ -89,6 +89,27 @@ def test_contaminated_words(spark):
     assert [r.doc_id for r in contamination.decontaminated(docs, items).orderBy("doc_id").collect()] == [1, 3, 4]
 
 
+def test_overlapping_items_in_one_or_many_automata(spark):
+    source = prose(1, 60)
+    items = [(f"i{k}", " ".join(source[4 * k : 4 * k + 14 + k])) for k in range(8)] + [("s", " ".join(source[20:23]))]
+    texts = [" ".join(prose(2, 9) + source[a:b] + prose(3, 9) + source[5:16]) for a, b in ((0, 45), (3, 30), (20, 29), (40, 60))]
+    wanted = {}
+    for i, text in enumerate(texts):
+        words, hit, found = text.split(), set(), set()
+        for item, held in items:
+            held = held.split()
+            for window in {tuple(held[k : k + 10]) for k in range(max(1, len(held) - 9))}:
+                for at in range(len(words) - len(window) + 1):
+                    if tuple(words[at : at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        found.add(item)
+        wanted[i] = (len(words), len(hit), sorted(found), " ".join(w for k, w in enumerate(words) if k not in hit))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for size in (2_000_000, 60, 5):
+        rows = contamination.with_hits(table(spark, texts), benchmark, words_per_automaton=size).collect()
+        assert {r.doc_id: (*r.hits[:3], " ".join(r.hits.clean_text.split())) for r in rows} == wanted
+
+
 def test_similar_texts(spark):
     base = prose(5, 200)
     near, far = base[:100] + ["new"] + base[101:], base[:100] + prose(6, 100)
@@ -127,6 +148,15 @@ def test_strings_of_earlier_documents_go(spark):
         assert (got[i].n_bytes, got[i].n_removed) == (len(raw), len(gone))
 
 
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    rng = random.Random(4)
+    old, own = "".join(rng.choices("abcdef", k=120)), "".join(rng.choices("uvwxyz", k=120))
+    docs = spark.createDataFrame([(1, old), (2, own), (2, old + own[:30]), (2, old), (None, old)], "doc_id long, text string")
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in substrings.without_repeats(docs, buckets=3).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, 120, 0, 0), (2, 120, 0, 0), (2, 150, 120, 1), (2, 120, 120, 1), (None, 120, 0, 0)], key=str)
+
+
 def test_shared_passages(spark):
     passage = prose(9, 70)
     altered = passage[:35] + ["other"] + passage[36:]
