@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -132,7 +133,8 @@ class PieceEncoder(dict):
         self.spelling = {b: 256 + i for i, b in enumerate(others)}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
         self[piece] = ids = self.older[piece] if piece in self.older else self._ids(piece)
@@ -146,7 +148,8 @@ class PieceEncoder(dict):
             ids = self[word[1]] + self[word[2]]
         else:
             spelt = piece.encode().decode("latin-1").translate(self.spelling)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(spelt)], "<u4").tobytes()
+            found = self.tokenizer.model.tokenize(spelt)
+            ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
         return ids
 
     def encode(self, text: str) -> bytes:
