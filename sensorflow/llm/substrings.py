@@ -295,9 +295,9 @@ def without_repeats(docs: DataFrame, length: int = 50, buckets: int | None = Non
     removed runs, and the remaining bytes.  A null text is empty.  Rows that share a doc_id don't count as
     earlier than each other; a row with a null doc_id stays whole and is compared with nothing.
     """
-    runs = repeated_runs(docs, length, buckets).groupBy("doc_id", F.col("text_hash").alias("_hash")).agg(
-        F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    # Joined by doc_id, as the texts are already divided by it; the hash tells texts with one doc_id apart.
-    joined = _texts(docs).join(runs.withColumnRenamed("doc_id", "_id"), (F.col("doc_id") == F.col("_id")) & (
-        F.col("text_hash") == F.col("_hash")), "left")
-    return joined.withColumn("cut", _cut()("text", "ranges")).select("doc_id", "cut.*")
+    runs = repeated_runs(docs, length, buckets).groupBy("doc_id").agg(
+        F.collect_list(F.struct("begin", "end", "text_hash")).alias("ranges"))
+    # Joined by doc_id alone, so that the shuffle of the texts is used again; the hash tells texts with one doc_id apart.
+    joined = _texts(docs).join(runs, "doc_id", "left")
+    own = F.filter("ranges", lambda r: r["text_hash"] == F.col("text_hash"))
+    return joined.withColumn("cut", _cut()("text", own)).select("doc_id", "cut.*")
