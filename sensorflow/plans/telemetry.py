@@ -16,7 +16,10 @@ from sensorflow.plans.streams import run_archive
 from sensorflow.schemas import CONSUMER_POSITION, TOPIC_RECORD
 from sensorflow.session import run_folder
 from sensorflow.sinks.files import read_landed, write_landing
-from sensorflow.sources.tables import read_all_records, read_table
+from sensorflow.sinks.console import labelled, printer
+from sensorflow.sinks.handover import Sink, hand_over
+from sensorflow.sinks.topic import as_topic_records
+from sensorflow.sources.tables import read_table
 from sensorflow.streaming.runner import table_stream
 
 
@@ -239,17 +242,23 @@ def reading_union(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("sources"))
 
 
-def reading_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``key, value``: valid flat readings as keyed JSON records, numbered in (partition, offset) order."""
+def reading_publish(spark: SparkSession, tables_dir: str, publish: Sink | None = None) -> DataFrame:
+    """``key, value``: valid flat readings as keyed JSON records, numbered in (partition, offset) order.
+
+    They go to ``publish``, such as a call of ``sinks.topic.write_topic``, which
+    waits for all replicas and retries; without it they are only written as a
+    table under the session's checkpoint root.
+    """
     decoded = landing.decode_flat_readings(read_table(spark, tables_dir, "reading_records"))
     valid = decoded.where(F.col("is_object") & F.col("deviceId").isNotNull() & F.col("tmp").isNotNull()
                           & F.col("ts").isNotNull()).select("partition", "offset", "deviceId", "tmp", "ts")
     bucket = F.struct(F.col("partition"), F.floor(F.col("offset") / F.lit(1 << 16)))
     numbered = global_index(valid, ["partition", "offset"], bucket)
-    return numbered.select(
+    messages = numbered.select(
         F.col("index").cast("string").alias("key"),
         json_text(F.col("deviceId"), F.col("tmp"), F.col("ts")).alias("value"),
     )
+    return hand_over(as_topic_records(messages, key="key"), "reading_publish", publish)
 
 
 def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,10 +274,7 @@ def device_reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "mad_tmp", "score")
 
 
-def labelled_readings(spark: SparkSession, tables_dir: str, label: str = "readings") -> DataFrame:
-    """Valid flat readings beside a constant label column, as a console sink prints them."""
-    return _flat(spark, tables_dir).select(F.lit(label).alias("label"), "*")
-
-
-def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_all_records(spark, tables_dir)
+def labelled_readings(spark: SparkSession, tables_dir: str, label: str = "readings", show: Sink | None = None) -> DataFrame:
+    """Valid flat readings beside a constant label column; ``show`` gets them without it and prints them with it."""
+    stored = hand_over(_flat(spark, tables_dir), "labelled_readings", show or printer(label))
+    return labelled(stored, label)

@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import text
+from sensorflow.sinks.console import printer
+from sensorflow.sinks.handover import Sink, hand_over
 from sensorflow.sources.tables import read_table
+from sensorflow.sources.text import read_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``word, cnt`` over all lines."""
-    return text.word_count(_lines(spark, tables_dir))
+def word_count(spark: SparkSession, tables_dir: str, show: Sink = printer("word count")) -> DataFrame:
+    """``word, cnt`` over all lines; the counts also go to ``show``, which prints them."""
+    return hand_over(text.word_count(_lines(spark, tables_dir)), "word_count", show)
+
+
+def word_count_of_files(spark: SparkSession, path: str, show: Sink = printer("word count")) -> DataFrame:
+    """The same over the lines of the text files at ``path``."""
+    return hand_over(text.word_count(read_lines(spark, path)), "word_count", show)
 
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def print_rows(df: DataFrame, label: str) -> None:
     labelled(df, label).foreachPartition(_print_partition)
 
 
+def printer(label: str) -> Callable[[DataFrame], None]:
+    """A sink that prints every row of what it is given with ``label``."""
+    return lambda df: print_rows(df, label)
+
+
 def console_stream(df: DataFrame, label: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Start a streaming query printing each micro-batch with a label."""
     return (
