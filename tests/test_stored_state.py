@@ -14,6 +14,7 @@ from test_streaming import T0, _deliver
 from sensorflow.operators import records as rec
 from sensorflow.plans import alerts, streams, telemetry
 from sensorflow.schemas import CONSUMER_POSITION, PRICE_UPDATE, TEXT_LINE, TOPIC_RECORD
+from sensorflow.session import STATE_STORE
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming import jobs
 from sensorflow.streaming.runner import LateRows, file_stream, run_available
@@ -37,6 +38,24 @@ def test_token_totals_count_on_over_a_restart(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted((w, n) for w in tokens for n in range(1, tokens[w] + 1))
 
 
+@pytest.fixture()
+def plain_session(spark):
+    """The session with Spark's own choice of state store."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark
+    spark.conf.set(STATE_STORE, before)
+
+
+def test_timed_windows_need_no_setting_of_the_session(plain_session, scratch):
+    store = plain_session.conf.get(STATE_STORE)
+    events = [(b"1", b'{"ts":60,"node":"a"}', "n", 0, i, None, 0) for i in range(3)]
+    plain_session.createDataFrame(events, TOPIC_RECORD).write.parquet(f"{scratch}/inbox")
+    source = file_stream(plain_session, f"{scratch}/inbox", TOPIC_RECORD)
+    got = streams.run_node_count_timers(plain_session, source, scratch, window_seconds=1, timeout_s=90).collect()
+    assert sum(r.nodenum for r in got) == 3 and plain_session.conf.get(STATE_STORE) == store
+
+
 def test_timed_windows_close_without_further_input(spark, scratch):
     events = [(b"1", b'{"ts":%d,"node":%s}' % (ts, node), "n", 0, i, None, 0) for i, (ts, node) in enumerate(
         [(60, b'"a"'), (60, b'"b"'), (60, b"null"), (120, b'"a"')])]
