@@ -47,6 +47,12 @@ def plain_session(spark):
     spark.conf.set(STATE_STORE, before)
 
 
+def test_token_totals_need_no_setting_of_the_session(plain_session, scratch):
+    plain_session.createDataFrame([("f", 0, "a b a")], TEXT_LINE).write.parquet(f"{scratch}/inbox")
+    got = streams.run_token_totals(plain_session, file_stream(plain_session, f"{scratch}/inbox", TEXT_LINE), f"{scratch}/job")
+    assert sorted(map(tuple, got.collect())) == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_timed_windows_need_no_setting_of_the_session(plain_session, scratch):
     store = plain_session.conf.get(STATE_STORE)
     events = [(b"1", b'{"ts":60,"node":"a"}', "n", 0, i, None, 0) for i in range(3)]
