@@ -148,6 +148,21 @@ def test_strings_of_earlier_documents_go(spark):
         assert (got[i].n_bytes, got[i].n_removed) == (len(raw), len(gone))
 
 
+def test_whole_copies_are_told_without_their_bytes():
+    data = np.random.default_rng(5).integers(97, 123, 400, dtype=np.uint8)
+    altered = np.concatenate([data[:200], data[201:]])
+    hashes = np.unique(substrings._hash(np.concatenate([substrings.segments(d, 50)[2] for d in (data, altered)])))
+
+    def compared(texts):
+        packed = substrings._pack_digests([(i, text, hashes, 0) for i, text in enumerate(texts)], 50, 1)
+        return substrings._compared([row for batch in packed for row in batch.to_pylist()]).to_pylist()
+
+    copies = compared([data] * 9)
+    assert all(r["whole"] for r in copies) and {r["doc_id"] for r in copies} == set(range(1, 9))
+    sent = [r for r in compared([data] * 9 + [altered] * 9) if not r["whole"]]
+    assert sent and {r["doc_id"] for r in sent} == {0, 9}
+
+
 def test_texts_that_share_an_id_are_cut_apart(spark):
     rng = random.Random(4)
     old, own = "".join(rng.choices("abcdef", k=120)), "".join(rng.choices("uvwxyz", k=120))
