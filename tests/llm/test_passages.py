@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorflow.llm import passages
@@ -81,3 +82,17 @@ def test_alike_piece():
     start, length, other_start, other_length, common = passages.alike_piece(text, changed, 46, 0.8)
     assert (start, length, other_start, other_length, common) == (50, 70, 0, 75, 70)
     assert passages.alike_piece(text, np.concatenate((text[:30], np.arange(900, 960))), 46, 0.8) is None
+
+
+def test_all_nearly_equal_passages_are_paired():
+    rng = random.Random(6)
+    passage = prose(rng, 90)
+    rows = []
+    for i in range(6):  # each differs from the others by a word of its own
+        own = passage[:45] + [f"own{i}"] + passage[46:]
+        rows.append((i, prose(rng, 40) + own + prose(rng, 40)))
+    runs = [np.array([hash(tuple(words[k : k + 5])) & 0x7FFFFFFF for k in range(len(words) - 4)], np.int32) for _, words in rows]
+    step = pa.table({"low": [0] * 6, "high": [0] * 6, "own": [0] * 6, "doc": range(6), "place": [50] * 6, "begin": [0] * 6,
+                     "runs": pa.array(runs, pa.list_(pa.int32()))})
+    found = {piece[:2] for piece in passages._links(step, 46, 0.8)}
+    assert found == {(i, j) for i in range(6) for j in range(i)}
