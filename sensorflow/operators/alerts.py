@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numeric import floor_to, ntz_from_millis
-from sensorflow.operators.ordering import previous_row
+from sensorflow.operators.ordering import dealt, previous_row
 
 UNIT_SECONDS = {"SECOND": 1, "MINUTE": 60, "HOUR": 3600}
 
@@ -22,6 +22,8 @@ INTERVAL_TEXT = r"^'([0-9]+)' (SECOND|MINUTE|HOUR)$"
 # Temperatures of the flat topic lie between these whole degrees.
 COLDEST, HOTTEST = -1000, 999
 
+HOUR_MS = 3_600_000
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -120,16 +122,17 @@ def threshold_alerts(readings: DataFrame, tem, lowest_cnt: int, window_seconds:
 def alert_choices(readings: DataFrame, thresholds: range, counts: range, window_seconds: int) -> DataFrame:
     """``tem, lowest_cnt, alerts, devices``: what each choice of threshold and minimum count would raise.
 
-    Each device window is counted once per whole degree it reaches, and the
-    totals of windows and devices are taken from those counts.
+    Each device window is counted once, for all thresholds together, and the
+    totals of windows and devices are taken from those counts.  A device's
+    windows of one hour are counted in one task, where most of them look alike.
     """
-    size = window_seconds * 1000
-    lowest, highest = thresholds[0], thresholds[-1]
-    degree = F.least(F.floor("tmp").cast("int"), F.lit(highest))
-    hot = readings.where(F.col("tmp") >= lowest).groupBy(
-        "deviceId", floor_to(F.col("ts"), size).alias("_start"), degree.alias("_degree")).agg(F.count(F.lit(1)).alias("_n"))
-    reached = hot.select("*", F.explode(F.sequence(F.lit(lowest), "_degree")).alias("tem")).groupBy(
-        "deviceId", "_start", "tem").agg(F.least(F.sum("_n"), F.lit(counts[-1])).cast("int").alias("_most"))
+    start = floor_to(F.col("ts"), window_seconds * 1000)
+    hot = readings.where(F.col("tmp") >= min(thresholds)).select(
+        "deviceId", "tmp", start.alias("_start"), F.floor(start / HOUR_MS).alias("_hour"))
+    most = [F.struct(F.lit(t).alias("tem"), F.least(F.count_if(F.col("tmp") >= t), F.lit(counts[-1])).cast("int").alias("_most"))
+            for t in thresholds]
+    windows = dealt(hot, "deviceId", "_hour").groupBy("deviceId", "_hour", "_start").agg(F.array(*most).alias("_reached"))
+    reached = windows.select("deviceId", F.inline("_reached")).where(F.col("_most") >= counts[0])
     per_device = reached.groupBy("deviceId", "tem", "_most").agg(F.count(F.lit(1)).alias("_windows"))
     chosen = per_device.select("deviceId", "tem", "_windows", F.explode(F.sequence(F.lit(counts[0]), "_most")).alias("lowest_cnt"))
     raised = chosen.groupBy("deviceId", "tem", "lowest_cnt").agg(F.sum("_windows").alias("_windows")).groupBy(

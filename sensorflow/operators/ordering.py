@@ -1,4 +1,4 @@
-"""Order-dependent helpers that stay parallel when one key holds a large share of rows.
+"""Helpers that keep tasks small, also when one key holds a large share of rows.
 
 A window over a whole key (``partitionBy(key).orderBy(...)``) sends every row
 of that key to one task.  These helpers split each key's order into buckets
@@ -12,6 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PARTS_PER_SPLIT = 16  # partitions to deal the rows of one input split into
+UNSORTED_PARTS = 200  # up to so many partitions Spark writes a shuffle without sorting it in memory
+
+
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows with those of equal ``keys`` in one partition, in more partitions than the input has splits.
+
+    Where nearly every key is new, counting inside the splits first saves no
+    shuffle, but holds each whole split in memory.  Rows dealt before they are
+    grouped by ``keys`` and more columns need no other shuffle.
+    """
+    splits = max(1, df.rdd.getNumPartitions())
+    return df.repartition(max(splits, min(PARTS_PER_SPLIT * splits, UNSORTED_PARTS)), *keys)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]

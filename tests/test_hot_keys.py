@@ -1,11 +1,16 @@
 """One dominant key, date or second, spread over several buckets, gives the same rows as one bucket."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import prices
+from sensorflow.operators import alerts, prices, records
 from sensorflow.operators.lateness import with_watermark_at_arrival
+from sensorflow.schemas import TOPIC_RECORD
 from sensorflow.sinks.files import write_by_date
 
 
@@ -39,3 +44,37 @@ def test_dates_are_replaced_alone(spark, scratch):
     write_by_date(days.filter("id >= 1950"), f"{scratch}/out", F.col("day"))
     counts = {r.event_date: r["count"] for r in spark.read.parquet(f"{scratch}/out").groupBy("event_date").count().collect()}
     assert counts == {date(2024, 5, 6): 1900, date(2024, 5, 7): 50}
+
+
+RULE = "rule_id long, tem string, lowest_cnt string, interval string, at_all boolean, at_users array<string>"
+
+
+@pytest.mark.parametrize("job", ["tuning"])
+def test_rows_are_dealt_before_they_are_grouped(spark, job):
+    """Grouping nearly unique rows inside an input split would hold the whole split in memory."""
+    if job in ("tuning", "rules", "outbox"):
+        readings = spark.createDataFrame([("a", 5, 51), ("a", 9, 52)], "deviceId string, ts long, tmp int").select(
+            "deviceId", "ts", F.col("tmp").cast("decimal(5,2)").alias("tmp"))
+        rules = spark.createDataFrame([(1, "50", "2", "'10' SECOND", False, None)], RULE)
+        found = (alerts.alert_choices(readings, range(50, 52), range(1, 3), 10) if job == "tuning"
+                 else alerts.threshold_alerts_for_rules(readings, alerts.validate_rules(rules)))
+        if job == "outbox":
+            found = alerts.alert_outbox(found, rules)
+        assert found.count() == (4 if job == "tuning" else 1)
+    else:
+        topic = spark.createDataFrame([(b"k", b"v", "t", 0, i, None, 0) for i in (1, 4)], TOPIC_RECORD)
+        found = records.offset_gaps(topic) if job == "gaps" else records.dedup_deliveries(topic)
+        assert found.count() == 1
+    with redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    _, *below = plan.getvalue().split("REPARTITION_BY_NUM")
+    before = re.split("Scan|Subquery", below[0])[0] if below else "Aggregate"
+    assert not any(step in before for step in ("Aggregate", "Window", "Sort"))
+
+
+def test_repeated_deliveries_without_key_or_value(spark):
+    rows = [(None, b"x", "t", 0, 3, None, 0), (None, b"w", "t", 0, 3, None, 0), (None, b"x", "t", 0, 4, None, 0),
+            (b"k", None, "t", 0, 6, None, 0), (b"k", None, "t", 0, 5, None, 1), (b"k", b"", "t", 0, 7, None, 0)]
+    got = records.dedup_deliveries(spark.createDataFrame(rows, TOPIC_RECORD))
+    assert sorted((r.offset, r.key, r.value, r.timestampType) for r in got.collect()) == [
+        (3, None, b"w", 0), (4, None, b"x", 0), (5, b"k", None, 1), (7, b"k", b"", 0)]
