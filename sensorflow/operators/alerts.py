@@ -156,9 +156,9 @@ def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFra
         (F.col("window_seconds") * 1000).alias("size_ms"),
     )
     lowest = valid.select(F.min("tem")).scalar()
-    hot = readings.where(F.col("tmp") >= lowest).groupBy(
-        "deviceId", floor_to(F.col("ts"), 1000).alias("_second"), "tmp"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    hot = readings.where(F.col("tmp") >= lowest).select(
+        "deviceId", floor_to(F.col("ts"), 1000).alias("_second"), "tmp", F.floor(F.col("ts") / HOUR_MS).alias("_hour"))
+    hot = dealt(hot, "deviceId", "_hour").groupBy("deviceId", "_hour", "_second", "tmp").agg(F.count(F.lit(1)).alias("_n"))
     first = F.greatest(F.floor("tem").cast("int"), F.lit(COLDEST))
     by_degree = valid.where(F.col("tem") <= HOTTEST + 1).withColumn(
         "degree", F.explode(F.sequence(F.least(first, F.lit(HOTTEST)), F.lit(HOTTEST)))
