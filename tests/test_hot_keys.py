@@ -49,7 +49,7 @@ def test_dates_are_replaced_alone(spark, scratch):
 RULE = "rule_id long, tem string, lowest_cnt string, interval string, at_all boolean, at_users array<string>"
 
 
-@pytest.mark.parametrize("job", ["tuning", "rules", "outbox", "gaps"])
+@pytest.mark.parametrize("job", ["tuning", "rules", "outbox", "gaps", "deliveries"])
 def test_rows_are_dealt_before_they_are_grouped(spark, job):
     """Grouping nearly unique rows inside an input split would hold the whole split in memory."""
     if job in ("tuning", "rules", "outbox"):
