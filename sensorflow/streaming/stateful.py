@@ -2,6 +2,11 @@
 
 Rows are counted per key before the shuffle, so a key holding a third of all
 rows reaches its state as a few rows per task.
+
+Spark starts a stateful processor in a Python process of its own beside the
+driver, which gets no files added to the session (``addPyFile``).  The processors'
+classes are therefore local to functions: such classes are sent whole, others by
+the name of a module that this process may not find.
 """
 
 from __future__ import annotations
@@ -29,20 +34,25 @@ def _counted(key: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
     return count
 
 
-class RunningTotals(StatefulProcessor):
-    """Keeps one total per word; for each counted row emits the total before it and its count."""
+def running_totals() -> StatefulProcessor:
+    """The processor of ``token_totals_stream``."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._total = handle.getValueState("total", "total long")
+    class RunningTotals(StatefulProcessor):
+        """Keeps one total per word; for each counted row emits the total before it and its count."""
 
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        counts = pd.concat(rows)["n"]
-        before = self._total.get()[0] if self._total.exists() else 0
-        self._total.update((before + int(counts.sum()),))
-        yield pd.DataFrame({"word": [key[0]], "before": [before], "n": [int(counts.sum())]})
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self._total = handle.getValueState("total", "total long")
 
-    def close(self) -> None:
-        pass
+        def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+            counts = pd.concat(rows)["n"]
+            before = self._total.get()[0] if self._total.exists() else 0
+            self._total.update((before + int(counts.sum()),))
+            yield pd.DataFrame({"word": [key[0]], "before": [before], "n": [int(counts.sum())]})
+
+        def close(self) -> None:
+            pass
+
+    return RunningTotals()
 
 
 def token_totals_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -54,7 +64,7 @@ def token_totals_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
     counted = tokens(lines, line_col).select("word", F.lit(1).cast("long").alias("n")).mapInPandas(
         _counted("word"), "word string, n long")
     totals = counted.groupBy("word").transformWithStateInPandas(
-        RunningTotals(), "word string, before long, n long", "update", "none")
+        running_totals(), "word string, before long, n long", "update", "none")
     return totals.select("word", F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("n"))).alias("cnt"))
 
 

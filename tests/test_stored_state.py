@@ -3,11 +3,15 @@
 All readings and lines are made up.
 """
 
+import os
+import subprocess
+import sys
 import time
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from test_streaming import T0, _deliver
 
@@ -16,7 +20,7 @@ from sensorflow.plans import alerts, streams, telemetry
 from sensorflow.schemas import CONSUMER_POSITION, PRICE_UPDATE, TEXT_LINE, TOPIC_RECORD
 from sensorflow.session import STATE_STORE
 from sensorflow.sources.tables import read_table
-from sensorflow.streaming import jobs
+from sensorflow.streaming import jobs, stateful
 from sensorflow.streaming.runner import LateRows, file_stream, run_available
 
 BATCHES = [[(1, 1000, 10.0), (2, 1500, 5.0)], [(2, 5000, 10.0)], [(1, 2000, 20.0), (2, 5100, 11.0)],
@@ -62,6 +66,13 @@ def test_timed_windows_need_no_setting_of_the_session(plain_session, scratch):
     assert sum(r.nodenum for r in got) == 3 and plain_session.conf.get(STATE_STORE) == store
 
 
+@pytest.mark.parametrize("processor", [stateful.running_totals()])
+def test_processors_start_where_the_library_is_not_installed(processor, scratch):
+    load = "import sys, pickle; pickle.load(sys.stdin.buffer).close(); assert 'sensorflow' not in sys.modules"
+    elsewhere = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(processor), cwd=scratch, env=elsewhere, check=True)
+
+
 def test_timed_windows_close_without_further_input(spark, scratch):
     events = [(b"1", b'{"ts":%d,"node":%s}' % (ts, node), "n", 0, i, None, 0) for i, (ts, node) in enumerate(
         [(60, b'"a"'), (60, b'"b"'), (60, b"null"), (120, b'"a"')])]
