@@ -68,33 +68,35 @@ def token_totals_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return totals.select("word", F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("n"))).alias("cnt"))
 
 
-class ArrivalWindows(StatefulProcessor):
-    """Counts per key and window of processing time; a timer closes each window, also on an idle input."""
+def arrival_windows(size_ms: int) -> StatefulProcessor:
+    """The processor of ``node_count_timer_stream``."""
 
-    def __init__(self, size_ms: int):
-        self._size = size_ms
+    class ArrivalWindows(StatefulProcessor):
+        """Counts per key and window of processing time; a timer closes each window, also on an idle input."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._open = handle.getMapState("open", "window_start long", "n long")
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self._handle = handle
+            self._open = handle.getMapState("open", "window_start long", "n long")
 
-    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentProcessingTimeInMs()
-        start = now - now % self._size
-        before = self._open.getValue((start,))[0] if self._open.containsKey((start,)) else 0
-        self._open.updateValue((start,), (before + int(pd.concat(rows)["n"].sum()),))
-        self._handle.registerTimer(start + self._size)
-        return iter([])
+        def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+            now = timerValues.getCurrentProcessingTimeInMs()
+            start = now - now % size_ms
+            before = self._open.getValue((start,))[0] if self._open.containsKey((start,)) else 0
+            self._open.updateValue((start,), (before + int(pd.concat(rows)["n"].sum()),))
+            self._handle.registerTimer(start + size_ms)
+            return iter([])
+
+        def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
+            start = expiredTimerInfo.getExpiryTimeInMs() - size_ms
+            if self._open.containsKey((start,)):
+                count = self._open.getValue((start,))[0]
+                self._open.removeKey((start,))
+                yield pd.DataFrame({"ts": [key[0]], "start_ms": [start], "nodenum": [count]})
 
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        start = expiredTimerInfo.getExpiryTimeInMs() - self._size
-        if self._open.containsKey((start,)):
-            count = self._open.getValue((start,))[0]
-            self._open.removeKey((start,))
-            yield pd.DataFrame({"ts": [key[0]], "start_ms": [start], "nodenum": [count]})
+        def close(self) -> None:
+            pass
 
-    def close(self) -> None:
-        pass
+    return ArrivalWindows()
 
 
 def node_count_timer_stream(records: DataFrame, window_seconds: int = 10) -> DataFrame:
@@ -104,6 +106,6 @@ def node_count_timer_stream(records: DataFrame, window_seconds: int = 10) -> Dat
     """
     events = landing.node_events(records).select("ts", F.when(F.col("node").isNotNull(), 1).otherwise(0).cast("long").alias("n"))
     counts = events.mapInPandas(_counted("ts"), "ts long, n long").groupBy("ts").transformWithStateInPandas(
-        ArrivalWindows(window_seconds * 1000), "ts long, start_ms long, nodenum long", "append", "processingTime")
+        arrival_windows(window_seconds * 1000), "ts long, start_ms long, nodenum long", "append", "processingTime")
     return counts.select("ts", instant_from_millis(F.col("start_ms")).alias("window_start"), "nodenum",
                          F.col("nodenum").alias("groupnum"))

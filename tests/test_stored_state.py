@@ -66,7 +66,7 @@ def test_timed_windows_need_no_setting_of_the_session(plain_session, scratch):
     assert sum(r.nodenum for r in got) == 3 and plain_session.conf.get(STATE_STORE) == store
 
 
-@pytest.mark.parametrize("processor", [stateful.running_totals()])
+@pytest.mark.parametrize("processor", [stateful.running_totals(), stateful.arrival_windows(1000)])
 def test_processors_start_where_the_library_is_not_installed(processor, scratch):
     load = "import sys, pickle; pickle.load(sys.stdin.buffer).close(); assert 'sensorflow' not in sys.modules"
     elsewhere = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
