@@ -149,6 +149,10 @@ def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFra
     device, second and temperature.  Each rule is repeated for every whole
     degree from its threshold up, so counts meet only rules they can satisfy,
     in an equi-join that holds for any number of rules.
+
+    A device's readings of one hour are dealt to one task, which counts all windows
+    inside the hour.  Only windows that reach over the end of an hour are put together
+    from several tasks.
     """
     valid = rules.where("valid").select(
         "rule_id", F.col("tem_value").alias("tem"), "t_range",
@@ -157,17 +161,25 @@ def threshold_alerts_for_rules(readings: DataFrame, rules: DataFrame) -> DataFra
     )
     lowest = valid.select(F.min("tem")).scalar()
     hot = readings.where(F.col("tmp") >= lowest).select(
-        "deviceId", floor_to(F.col("ts"), 1000).alias("_second"), "tmp", F.floor(F.col("ts") / HOUR_MS).alias("_hour"))
+        "deviceId", floor_to(F.col("ts"), 1000).alias("_second"), "tmp", floor_to(F.col("ts"), HOUR_MS).alias("_hour"))
     hot = dealt(hot, "deviceId", "_hour").groupBy("deviceId", "_hour", "_second", "tmp").agg(F.count(F.lit(1)).alias("_n"))
     first = F.greatest(F.floor("tem").cast("int"), F.lit(COLDEST))
     by_degree = valid.where(F.col("tem") <= HOTTEST + 1).withColumn(
         "degree", F.explode(F.sequence(F.least(first, F.lit(HOTTEST)), F.lit(HOTTEST)))
     )
-    met = hot.withColumn("degree", F.floor("tmp").cast("int")).join(by_degree, "degree").where("tmp >= tem")
-    start = floor_to(F.col("_second"), F.col("size_ms"))
+    window = ["rule_id", "deviceId", "_start", "size_ms", "min_cnt", "t_range"]
+    fits = F.lit(HOUR_MS) % F.col("size_ms") == 0
+    last = F.try_add("_start", F.col("size_ms") - 1)
+    inside = F.coalesce(fits | (floor_to(F.col("_start"), HOUR_MS) == floor_to(last, HOUR_MS)), F.lit(False))
+
+    def met(some_rules: DataFrame) -> DataFrame:
+        counts = hot.withColumn("degree", F.floor("tmp").cast("int")).join(some_rules, "degree").where("tmp >= tem")
+        return counts.withColumn("_start", floor_to(F.col("_second"), F.col("size_ms")))
+
+    whole = met(by_degree).where(inside).groupBy("_hour", *window).agg(F.sum("_n").alias("cnt")).drop("_hour")
+    parted = met(by_degree.where(~fits)).where(~inside).groupBy(*window).agg(F.sum("_n").alias("cnt"))
     return (
-        met.groupBy("rule_id", "deviceId", start.alias("_start"), "size_ms", "min_cnt", "t_range")
-        .agg(F.sum("_n").alias("cnt"))
+        whole.unionByName(parted)
         .where(F.col("cnt") >= F.col("min_cnt"))
         .select("rule_id", "deviceId", F.col("cnt").cast("long").alias("cnt"),
                 ntz_from_millis(F.try_add(F.col("_start"), F.col("size_ms"))).alias("ts"), "t_range")

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 
@@ -72,6 +73,23 @@ def test_rows_are_dealt_before_they_are_grouped(spark, job):
     assert not any(step in before for step in ("Aggregate", "Window", "Sort"))
 
 
+def test_alert_windows_are_counted_where_their_hour_is(spark, scratch):
+    """Only windows that reach over the end of an hour are shuffled; these and all others are counted in full."""
+    intervals = {1: ("'7' SECOND", 7), 2: ("'90' MINUTE", 5400), 3: ("'2' DAY", None), 4: ("'10' SECOND", 10), 5: ("'25' HOUR", 90_000)}
+    times = [*range(-9_000_000, 100_000_000, 700_001), *range(3_590_000, 3_610_000, 900)]
+    readings = spark.createDataFrame([("a", t) for t in times], "deviceId string, ts long").withColumn(
+        "tmp", F.lit(51).cast("decimal(5,2)"))
+    rules = spark.createDataFrame([(i, "50", "2", text, False, None) for i, (text, _) in intervals.items()], RULE)
+    rules.write.parquet(f"{scratch}/rules")
+    found = alerts.threshold_alerts_for_rules(readings, alerts.validate_rules(spark.read.parquet(f"{scratch}/rules")))
+    wanted = Counter((i, (t // (1000 * s) + 1) * s) for i, (_, s) in intervals.items() if s for t in times)
+    got = {(r.rule_id, round((r.ts - datetime(1970, 1, 1)).total_seconds())): r.cnt for r in found.collect()}
+    assert got == {k: n for k, n in wanted.items() if n >= 2}
+    with redirect_stdout(io.StringIO()) as plan:
+        found.explain()
+    assert "ENSURE_REQUIREMENTS" not in plan.getvalue().split("REPARTITION_BY_NUM")[0]
+
+
 def test_repeated_deliveries_without_key_or_value(spark):
     rows = [(None, b"x", "t", 0, 3, None, 0), (None, b"w", "t", 0, 3, None, 0), (None, b"x", "t", 0, 4, None, 0),
             (b"k", None, "t", 0, 6, None, 0), (b"k", None, "t", 0, 5, None, 1), (b"k", b"", "t", 0, 7, None, 0)]
