@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorflow.llm import chat, contamination, jaccard, language, passages, substrings, tokens, vectors
@@ -67,6 +68,16 @@ def test_pieces_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
 
 
+def test_many_texts_encode_like_each_alone():
+    encoder = tokens.PieceEncoder(tokens.default_tokenizer_file())
+    rng = random.Random(8)
+    parts = [" ", "  ", "\n", "\t", "\r", "a", "Zb", "é", "日", "!", "'s", "’", "1,", "\u3000", "\xa0", "\x85", "<|endoftext|>"]
+    texts = ["x", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)), None, "", "y"]
+    got = encoder.encode_all(pa.array(texts).slice(1, len(texts) - 2))
+    assert [ids.tolist() for ids in got] == [
+        encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:-1]]
+
+
 def test_token_blocks_keep_order(spark):
     docs = table(spark, ["b b", None, "a", "b b"]).unionByName(table(spark, ["x"]))
     rows = tokens.read_documents(saved(tokens.encoded(docs, tokens.default_tokenizer_file(), 2), "tokens_test")).collect()
