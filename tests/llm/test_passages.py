@@ -93,6 +93,18 @@ def test_all_nearly_equal_passages_are_paired():
         rows.append((i, prose(rng, 40) + own + prose(rng, 40)))
     runs = [np.array([hash(tuple(words[k : k + 5])) & 0x7FFFFFFF for k in range(len(words) - 4)], np.int32) for _, words in rows]
     step = pa.table({"low": [0] * 6, "high": [0] * 6, "own": [0] * 6, "doc": range(6), "place": [50] * 6, "begin": [0] * 6,
-                     "runs": pa.array(runs, pa.list_(pa.int32()))})
-    found = {piece[:2] for piece in passages._links(step, 46, 0.8)}
-    assert found == {(i, j) for i in range(6) for j in range(i)}
+                     "earlier": pa.array([[]] * 6, pa.list_(pa.int64())), "runs": pa.array(runs, pa.list_(pa.int32()))})
+    found = [piece[:2] for piece in passages._links(step, 46, 0.8)]
+    assert found == [(i, 0) for i in range(1, 6)]  # each is connected to all others, by no more pairs than that takes
+    step = step.set_column(step.column_names.index("earlier"), "earlier", pa.array([[], [7], [], [7], [8], []], pa.list_(pa.int64())))
+    assert (3, 1) not in {piece[:2] for piece in passages._links(step.take([1, 3]), 46, 0.8)}
+
+
+def test_pairs_of_nearly_equal_passages_grow_with_the_documents(spark):
+    rng = random.Random(7)
+    passage = prose(rng, 120)
+    rows = [(i, prose(rng, 30) + passage[:60] + [f"own{i}"] + passage[61:] + prose(rng, 30)) for i in range(60)]
+    rows += [(100, prose(rng, 200)), (101, prose(rng, 90))]
+    got = passages.shared_passages(table(spark, rows)).collect()
+    assert {r.doc_id for r in got} == set(range(1, 60)) and {r.class_id for r in got} == {0}
+    assert len({(r.doc_id, r.other_doc_id) for r in got}) < 4 * 60
