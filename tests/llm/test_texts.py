@@ -183,6 +183,12 @@ def test_texts_that_share_an_id_are_cut_apart(spark):
         [(1, 120, 0, 0), (2, 120, 0, 0), (2, 150, 120, 1), (2, 120, 120, 1), (None, 120, 0, 0)], key=str)
 
 
+def test_cutting_shuffles_the_texts_and_ranges_only(spark):
+    texts = [" ".join(prose(i // 2, 60)) for i in range(20)]
+    plan = substrings.without_repeats(table(spark, texts), buckets=3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 3 and "MapInArrow" not in plan  # what was compared before is read, not kept on disk as shuffles
+
+
 def test_shared_passages(spark):
     passage = prose(9, 70)
     altered = passage[:35] + ["other"] + passage[36:]
