@@ -108,3 +108,21 @@ def test_pairs_of_nearly_equal_passages_grow_with_the_documents(spark):
     got = passages.shared_passages(table(spark, rows)).collect()
     assert {r.doc_id for r in got} == set(range(1, 60)) and {r.class_id for r in got} == {0}
     assert len({(r.doc_id, r.other_doc_id) for r in got}) < 4 * 60
+
+
+def test_text_that_repeats_itself_is_one_passage(spark):
+    rng = random.Random(8)
+    shared = ["la", "li"] * 100 + prose(rng, 10)
+    rows = [(i, prose(rng, 30) + shared + prose(rng, 30)) for i in range(1, 20)]
+    got = passages.shared_passages(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.other_doc_id, r.start, r.length, r.other_start) for r in got) == [
+        (i, 1, 30, 210, 30) for i in range(2, 20)]
+    rows.append((0, ["la", "li"] * 25))  # every other stretch of the others is here already
+    got = passages.shared_passages(table(spark, rows)).collect()
+    assert sorted((r.doc_id, r.other_doc_id) for r in got) == sorted([(i, 0) for i in range(1, 20)] + [(i, 1) for i in range(2, 20)])
+
+
+def test_copied_pieces_that_overlap_keep_all_their_words():
+    repeated, rest = (0, 172, 0, 172, 172), (131, 54, 131, 54, 54)
+    assert passages.joined_pieces([repeated, rest], 0.8) == [(0, 185, 0, 1.0)]
+    assert passages.joined_pieces([repeated, (100, 60, 500, 60, 60)], 0.8) == [(0, 172, 0, 1.0)]
